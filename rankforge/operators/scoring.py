@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 from rankforge.functions.columns import one_if_zero, outcome_flag, ratio
 from rankforge.operators.quality import clean_results
 
-SIDE = Window.partitionBy("match_id", "is_radiant")
-MATCH = Window.partitionBy("match_id")
+
+
+def side_window() -> Window:
+    """A side of a match: (match_id, is_radiant)."""
+    return Window.partitionBy("match_id", "is_radiant")
+
+
+def match_window() -> Window:
+    return Window.partitionBy("match_id")
 
 RESULT_COLUMNS = (
     "match_id", "player_id", "league_id", "is_radiant", "pos", "net_worth",
@@ -35,7 +42,7 @@ def team_net_worth(clean: DataFrame) -> DataFrame:
 
 
 def _with_side_net_worth(clean: DataFrame) -> DataFrame:
-    return clean.withColumn("team_net_worth", F.sum("net_worth").over(SIDE))
+    return clean.withColumn("team_net_worth", F.sum("net_worth").over(side_window()))
 
 
 def enrich_results(
@@ -98,9 +105,9 @@ def impact_shares(scored: DataFrame) -> DataFrame:
     negative impact (side sums over the rows present; NULL for a NULL value or
     a 0 or NULL side sum)."""
     return scored.withColumn(
-        "carried", ratio(F.col("impact"), F.sum("impact").over(SIDE))
+        "carried", ratio(F.col("impact"), F.sum("impact").over(side_window()))
     ).withColumn(
-        "ruined", ratio(F.col("negative_impact"), F.sum("negative_impact").over(SIDE))
+        "ruined", ratio(F.col("negative_impact"), F.sum("negative_impact").over(side_window()))
     )
 
 
@@ -139,8 +146,8 @@ def rosters(enriched: DataFrame) -> DataFrame:
     match): sorted arrays of (player_id, pos), repeats kept."""
     pair = F.struct("player_id", "pos")
     return enriched.withColumn(
-        "teammates", F.sort_array(F.collect_list(pair).over(SIDE))
-    ).withColumn("match_players", F.sort_array(F.collect_list(pair).over(MATCH)))
+        "teammates", F.sort_array(F.collect_list(pair).over(side_window()))
+    ).withColumn("match_players", F.sort_array(F.collect_list(pair).over(match_window())))
 
 
 def opponents(with_rosters: DataFrame) -> DataFrame:

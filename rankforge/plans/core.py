@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.operators import quality, rating, scoring
+from rankforge.operators import quality, rating, records, reports, scoring, streaks
 from rankforge.operators.rating import DEFAULT_PARAMS, RatingParams
 from rankforge.sources.tables import MatchStore
 
@@ -91,3 +91,36 @@ class MatchPipeline:
     @cached_property
     def ratings(self) -> DataFrame:
         return rating.current_ratings(self.history)
+
+    @cached_property
+    def stats(self) -> DataFrame:
+        """Per valid game and player: name and the raw k/d/a and net worth."""
+        return self.valid_scored.select(
+            "match_id", "player_id", "name", "kill", "death", "assist", "net_worth"
+        )
+
+    @cached_property
+    def labelled(self) -> DataFrame:
+        return streaks.label_streaks(self.history)
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return streaks.streak_runs(self.labelled)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return records.performance_facts(self.history, self.stats, self.runs)
+
+    def season(self, year: int) -> DataFrame:
+        """Performance facts of one calendar year; ratings and streaks are
+        computed over all time first."""
+        return records.filter_season(self.facts, year)
+
+    @cached_property
+    def games(self) -> DataFrame:
+        """One row per rated game."""
+        return reports.game_level(self.history)
+
+    @cached_property
+    def valid_matches(self) -> DataFrame:
+        return quality.valid_matches(self.store.matches, self.validation)
