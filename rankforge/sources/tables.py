@@ -164,17 +164,19 @@ def load_typed_table(
     return spark.read.schema(schema).csv(data_path, header=True)
 
 
+# Timestamps in exchanged CSV keep their microseconds.
+_CSV_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
 def export_table(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Dump a table as headerless CSV; one file only on request."""
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").csv(path, header=False, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    out.write.mode("overwrite").option("timestampNTZFormat", _CSV_TIME).csv(path, header=False)
 
 
 def import_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headerless CSV back with a declared schema."""
-    return spark.read.schema(schema).csv(
-        path, header=False, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
-    )
+    return spark.read.schema(schema).option("timestampNTZFormat", _CSV_TIME).csv(path, header=False)
 
 
 def write_report(df: DataFrame, path: str) -> None:
