@@ -51,9 +51,17 @@ def materialize(df: DataFrame) -> DataFrame:
 class MatchPipeline:
     """Stages of the rating and report jobs over one store folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, params: RatingParams = DEFAULT_PARAMS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None,
+        params: RatingParams = DEFAULT_PARAMS,
+        store: MatchStore | None = None,
+    ):
+        """Stages over the tables of folder, or over store when given (any
+        object with matches, results and players frames)."""
         self.spark = spark
-        self.store = MatchStore(spark, folder)
+        self.store = store if store is not None else MatchStore(spark, folder)
         self.params = params
 
     @cached_property
