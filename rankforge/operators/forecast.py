@@ -111,6 +111,7 @@ def fit_win_chance(training: DataFrame, model_path: str, seed: int = 7) -> Pipel
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
         trainRatio=0.8,
         seed=seed,
+        parallelism=len(REG_PARAMS),
     )
     model = search.fit(training).bestModel
     model.write().overwrite().save(model_path)
