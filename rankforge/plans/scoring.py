@@ -24,6 +24,14 @@ def flag_winners(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# What team_net_worth returns, stated as SQL over the player_results table.
+TEAM_NET_WORTH_SQL = """
+SELECT match_id, is_radiant, SUM(net_worth) AS team_net_worth, COUNT(*) AS n_rows
+FROM (SELECT DISTINCT * FROM player_results) AS clean
+GROUP BY match_id, is_radiant
+"""
+
+
 def team_net_worth(spark: SparkSession, folder: str) -> DataFrame:
     """Total net worth of each side of each match."""
     return scoring.team_net_worth(clean_results(MatchStore(spark, folder).results))
