@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import sys
 import zlib
 from collections.abc import Iterator
@@ -90,10 +91,10 @@ class WordEncoder:
     letters, which goes to the tokenizer's model directly, and a few signs.
     """
 
-    SIGNS = ".,!"
+    SIGNS = string.punctuation
     LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
     # Blanks to Python, but signs to the tokenizer.
-    SEPARATORS = re.compile("[\x1c-\x1f]")
+    SEPARATORS = "\x1c\x1d\x1e\x1f"
 
     def __init__(self, path: str, most: int = CACHED_WORDS):
         from tokenizers import Tokenizer
@@ -113,7 +114,8 @@ class WordEncoder:
     def _run(self, run: str) -> bytes:
         if run not in self.runs:
             spelt = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
-            self.runs[run] = b"".join([self.data[token.id] for token in self.tokenize(spelt)])
+            data = self.data
+            self.runs[run] = b"".join([data[token.id] for token in self.tokenize(spelt)])
         return self.runs[run]
 
     def _word(self, word: str) -> bytes:
@@ -126,15 +128,17 @@ class WordEncoder:
         return self._run(run.lower()) + (self.runs[signs] if signs else b"")
 
     def _split(self, text: str) -> list[str]:
-        return re.split(BLANK_RUN, text) if self.SEPARATORS.search(text) else text.split()
+        odd = any(sign in text for sign in self.SEPARATORS)
+        return re.split(BLANK_RUN, text) if odd else text.split()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         if len(self.words) > self.most:
             self.words, self.runs = {}, {}
         split = [self._split(text) for text in texts]
-        for word in set().union(*split) - self.words.keys():
-            self.words[word] = self._word(word)
+        for word in set().union(*split):
+            if word not in self.words:
+                self.words[word] = self._word(word)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
