@@ -141,9 +141,10 @@ def find_links(docs: DataFrame, scanned: DataFrame) -> DataFrame:
         .where(F.col("contexts") >= LEAST_CONTEXTS)
     )
     entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    asked = stored(together.select("term").distinct())
-    terms = docs.select(F.explode(terms_of(F.col("text"))).alias("term")).join(asked, "term")
-    with_term = terms.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    with_term = (
+        docs.select(F.explode(terms_of(F.col("text"))).alias("term"))
+        .groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    )
     needed = F.log2(F.lit(scanned.count()) / F.col("with_entity"))
     given = needed + F.log2(F.col("both") / F.col("with_term"))
     telling = stored(
