@@ -17,12 +17,12 @@ def shown(x: Column) -> Column:
     """A value as the reports show it: rounded to 9 decimals, then truncated
     toward zero into a BIGINT.
 
-    Rounding first makes 57.99999999999 read 58 rather than 57. NaN gives NULL
-    and an infinite or huge value saturates instead of raising.
+    Rounding first makes 57.99999999999 read 58 rather than 57. NULL and NaN
+    give NULL and an infinite or huge value saturates instead of raising.
     """
     r = F.round(x.cast("double"), 9)
     clamped = F.least(F.greatest(r, F.lit(-_LONG_MAX)), F.lit(_LONG_MAX))
-    return F.when(F.isnan(r), F.lit(None).cast("long")).otherwise(clamped.cast("long"))
+    return F.when(r.isNull() | F.isnan(r), F.lit(None).cast("long")).otherwise(clamped.cast("long"))
 
 
 def percent_text(share: Column, scale: float) -> Column:

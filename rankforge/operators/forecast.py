@@ -9,20 +9,17 @@ the outcome is only the label.
 The model is a Spark ML pipeline (assembler, scaler, logistic regression), so
 fitting is a distributed aggregation over the training games and scoring is
 a plain projection that stays inside Spark. The regularisation is chosen by
-log loss on held-out training games; the grid reaches an almost
-intercept-only model, so when the features carry no signal the prediction
-falls back to the training games' Radiant win share instead of fitting noise.
+log loss on the latest fifth of the training games. If no candidate clearly
+beats the plain Radiant win share there, the model predicts exactly that share.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURE_COLUMNS = [
@@ -35,16 +32,18 @@ FEATURE_COLUMNS = [
 ]
 
 
-def pregame_features(history: DataFrame, start_rating: float) -> DataFrame:
+def pregame_features(history: DataFrame) -> DataFrame:
     """One row per rated game: league, finish time and the pre-game features.
 
-    A player whose rating_before equals the start rating and who has no
-    earlier game is a debut; the replay gives exactly the start rating to a
-    player's first game, so the count uses that value.
+    A player's first rated game in a league is a debut.
     """
     rad = F.col("is_radiant")
     before = F.col("rating_before")
-    debut = (F.abs(before - F.lit(start_rating)) < F.lit(1e-9)).cast("int")
+    debuts = history.groupBy("league_id", "player_id").agg(
+        F.min(F.struct("finished_at", "match_id")).alias("first")
+    )
+    history = history.join(debuts, ["league_id", "player_id"])
+    debut = (F.col("match_id") == F.col("first.match_id")).cast("int")
 
     def side(agg, cond):
         return agg(F.when(cond, before))
@@ -81,13 +80,12 @@ def labelled(features: DataFrame, matches: DataFrame) -> DataFrame:
     return features.join(label, "match_id").where(F.col("label").isNotNull())
 
 
-# Ridge strengths tried; the last one shrinks every coefficient to about zero.
-REG_PARAMS = [0.001, 0.01, 0.1, 1.0, 10.0, 1e6]
+# Ridge strengths tried.
+REG_PARAMS = [0.01, 0.1, 1.0]
 
 
 def win_chance_pipeline() -> tuple[Pipeline, LogisticRegression]:
-    """Assemble, standardise (centred, so the intercept alone gives the base
-    rate) and fit a logistic regression on the features."""
+    """Assemble, standardise and fit a logistic regression on the features."""
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=100
     )
@@ -101,19 +99,24 @@ def win_chance_pipeline() -> tuple[Pipeline, LogisticRegression]:
     return pipeline, lr
 
 
-def fit_win_chance(training: DataFrame, model_path: str, seed: int = 7) -> PipelineModel:
-    """Pick the ridge strength by held-out log loss, refit on all training
-    games and save the fitted pipeline at model_path."""
+def fit_win_chance(training: DataFrame, model_path: str) -> PipelineModel:
+    """Pick the ridge strength by log loss on the latest training games, refit
+    on all of them and save the fitted pipeline at model_path."""
     pipeline, lr = win_chance_pipeline()
-    search = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build(),
-        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
-        trainRatio=0.8,
-        seed=seed,
-        parallelism=len(REG_PARAMS),
-    )
-    model = search.fit(training).bestModel
+    # Without any iteration the fit stays where it starts: at the base rate.
+    candidates = [{lr.maxIter: 0}, *({lr.regParam: reg} for reg in REG_PARAMS)]
+    when = F.unix_timestamp(F.col("finished_at").cast("timestamp"))
+    cut = training.agg(F.percentile_approx(when, 0.8)).first()[0]
+    chosen = candidates[0]
+    if cut is not None:
+        early, late = training.where(when < cut), training.where(when >= cut)
+        if not early.isEmpty():
+            plain = predict_win_chance(pipeline.fit(early, candidates[0]), late)
+            gains = [_sure_gain(predict_win_chance(pipeline.fit(early, c), late), plain, late)
+                     for c in candidates[1:]]
+            if max(gains) > 0:
+                chosen = candidates[1 + gains.index(max(gains))]
+    model = pipeline.fit(training, chosen)
     model.write().overwrite().save(model_path)
     return model
 
@@ -127,13 +130,26 @@ def predict_win_chance(model: PipelineModel, games: DataFrame) -> DataFrame:
     )
 
 
-def mean_log_loss(predictions: DataFrame, labels: DataFrame, p_col: str = "p_radiant") -> DataFrame:
-    """One row: the mean log loss of the predictions against the labels, with
-    probabilities clipped away from 0 and 1."""
+def _log_loss(p: Column) -> Column:
+    """A prediction's loss against label, with p clipped away from 0 and 1."""
     eps = 1e-15
-    p = F.least(F.greatest(F.col(p_col), F.lit(eps)), F.lit(1 - eps))
-    y = F.col("label")
-    loss = -(y * F.log(p) + (1 - y) * F.log(1 - p))
+    p, y = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps)), F.col("label")
+    return -(y * F.log(p) + (1 - y) * F.log(1 - p))
+
+
+def _sure_gain(predictions: DataFrame, plain: DataFrame, labels: DataFrame) -> float:
+    """How much less the predictions lose per game than the plain ones, less two
+    standard errors."""
+    other = plain.select("match_id", F.col("p_radiant").alias("p_plain"))
+    gain = _log_loss(F.col("p_plain")) - _log_loss(F.col("p_radiant"))
+    row = predictions.join(other, "match_id").join(labels.select("match_id", "label"), "match_id").agg(
+        F.avg(gain) - 2 * F.stddev_pop(gain) / F.sqrt(F.count(gain))
+    ).first()
+    return row[0] or 0.0
+
+
+def mean_log_loss(predictions: DataFrame, labels: DataFrame, p_col: str = "p_radiant") -> DataFrame:
+    """One row: the mean log loss of the predictions against the labels."""
     return predictions.join(labels.select("match_id", "label"), "match_id").agg(
-        F.avg(loss).alias("log_loss"), F.count(F.lit(1)).alias("games")
+        F.avg(_log_loss(F.col(p_col))).alias("log_loss"), F.count(F.lit(1)).alias("games")
     )

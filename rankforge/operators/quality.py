@@ -110,23 +110,10 @@ def invalid_games(validation: DataFrame) -> DataFrame:
     return validation.where(~F.col("is_valid"))
 
 
-def _lineup_fingerprints(clean: DataFrame) -> DataFrame:
-    """Per match_id an order-free fingerprint of its set of (player_id, side).
-
-    Two independent hashes are summed over the distinct pairs together with
-    their count, so equal line-ups get equal fingerprints without collecting
-    any line-up into an array.
-    """
-    pairs = clean.select("match_id", "player_id", "is_radiant").dropDuplicates()
-    mask32 = F.lit(0xFFFFFFFF)
-    h1 = F.xxhash64("player_id", "is_radiant")
-    return pairs.groupBy("match_id").agg(
-        F.count(F.lit(1)).alias("lineup_size"),
-        F.sum(h1.bitwiseAND(mask32)).alias("lineup_h1"),
-        F.sum(F.shiftrightunsigned(h1, 32)).alias("lineup_h2"),
-        F.sum(F.hash("player_id", "is_radiant").cast("long").bitwiseAND(mask32)).alias(
-            "lineup_h3"
-        ),
+def _lineups(clean: DataFrame) -> DataFrame:
+    """Per match_id its sorted distinct (player_id, side): about ten of them."""
+    return clean.groupBy("match_id").agg(
+        F.sort_array(F.collect_set(F.struct("player_id", "is_radiant"))).alias("lineup")
     )
 
 
@@ -136,12 +123,10 @@ def dedupe_matches(matches: DataFrame, results: DataFrame) -> DataFrame:
     Same game: equal league_id, equal non-NULL finished_at and equal, non-empty
     line-ups. Columns: match_id, league_id, canonical_match_id, is_duplicate.
     """
-    fp = _lineup_fingerprints(clean_results(results))
-    m = matches.select("match_id", "league_id", "finished_at").join(fp, "match_id", "left")
-    game = Window.partitionBy(
-        "league_id", "finished_at", "lineup_size", "lineup_h1", "lineup_h2", "lineup_h3"
-    )
-    comparable = F.col("finished_at").isNotNull() & F.col("lineup_size").isNotNull()
+    lineups = _lineups(clean_results(results))
+    m = matches.select("match_id", "league_id", "finished_at").join(lineups, "match_id", "left")
+    game = Window.partitionBy("league_id", "finished_at", "lineup")
+    comparable = F.col("finished_at").isNotNull() & F.col("lineup").isNotNull()
     canonical = F.when(comparable, F.min("match_id").over(game)).otherwise(F.col("match_id"))
     return m.select(
         "match_id", "league_id", canonical.alias("canonical_match_id")

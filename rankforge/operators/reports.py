@@ -186,9 +186,11 @@ def rating_percentiles_approx(ratings: DataFrame, accuracy: int = 10000) -> Data
     ).select("league_id", qs.getItem(F.col("i")).alias("q"), "rating")
 
 
-def active_players_approx(rows: DataFrame, valid_matches: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Valid games and an estimate (HyperLogLog++) of distinct players per
-    league and month."""
+def active_players_approx(rows: DataFrame, valid_matches: DataFrame, size: int = 14) -> DataFrame:
+    """Valid games and an estimate of distinct players per league and month.
+
+    A theta sketch keeps up to 2**size players and is exact until then; beyond,
+    its error is about 1 / sqrt(2**size), under 1% by default."""
     month = F.trunc(F.to_date("finished_at"), "month")
     games = valid_matches.groupBy("league_id", month.alias("month")).agg(
         F.count(F.lit(1)).alias("games")
@@ -197,7 +199,7 @@ def active_players_approx(rows: DataFrame, valid_matches: DataFrame, rsd: float
         valid_matches.select("match_id", "league_id", "finished_at"), "match_id"
     )
     players = rows.groupBy("league_id", month.alias("month")).agg(
-        F.approx_count_distinct("player_id", rsd).alias("approx")
+        F.theta_sketch_estimate(F.theta_sketch_agg("player_id", size)).alias("approx")
     )
     return games.join(players, ["league_id", "month"], "left").select(
         "league_id", "month", "games",

@@ -21,9 +21,9 @@ def win_chance_model(
     model_path (by default a fresh folder in the shared checkpoint folder),
     load it back and predict every valid game finished at or after it."""
     p = MatchPipeline(spark, folder)
-    features = forecast.pregame_features(p.history, p.params.start)
+    features = forecast.pregame_features(p.history)
     split = F.lit(split_time).cast("timestamp_ntz")
-    # Cut once: the search fits seven models over the same training games.
+    # Cut once: the search fits several models over the same training games.
     training = materialize(
         forecast.labelled(features.where(F.col("finished_at") < split), p.store.matches)
     )

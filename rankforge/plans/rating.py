@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.operators import rating, scoring
 from rankforge.operators.rating import HISTORY_COLUMNS, PUBLISHED_PARAMS, RatingParams
 from rankforge.plans.core import MatchPipeline, materialize
+from rankforge.sources.tables import MatchStore
 
 
 def rating_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +109,11 @@ def lookup_player_history(
     default the pair (1, 1)."""
     if keys is None:
         keys = spark.createDataFrame([(1, 1)], "league_id bigint, player_id bigint")
-    history = MatchPipeline(spark, folder).history
+    store = MatchStore(spark, folder)
+    # Leagues are rated independently, so only those asked for are replayed.
+    matches = store.matches.join(keys.select("league_id").distinct(), "league_id", "left_semi")
+    asked = SimpleNamespace(matches=matches, results=store.results, players=store.players)
+    history = MatchPipeline(spark, folder, store=asked).history
     return history.join(keys.select("league_id", "player_id"), ["league_id", "player_id"], "left_semi").select(
         "league_id", "match_id", "finished_at", "player_id", "is_radiant", "pos", "is_winner",
         "th_skew", "pool", "delta", "rating_before", "rating_after",

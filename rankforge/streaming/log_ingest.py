@@ -66,7 +66,9 @@ class LogStreamIngest:
         """Kept blocks written by batches before before_batch, or None."""
         try:
             kept = self.spark.read.parquet(self.blocks_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return kept.where(F.col("batch_id") < F.lit(before_batch))
 

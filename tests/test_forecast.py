@@ -35,7 +35,7 @@ def _made_up_history(spark, games=1200, seed=3):
 
 def test_model_beats_base_rate_on_later_games(spark):
     history, matches = _made_up_history(spark)
-    features = forecast.pregame_features(history, 500.0)
+    features = forecast.pregame_features(history)
     assert not {"radiant_won", "label"} & set(features.columns)
     split = F.lit("2024-02-10 00:00:00").cast("timestamp_ntz")
     labelled = forecast.labelled(features, matches)
@@ -56,13 +56,11 @@ def test_model_beats_base_rate_on_later_games(spark):
 
 def test_debuts_are_counted_per_side(spark):
     history, _ = _made_up_history(spark, games=30)
-    features = forecast.pregame_features(history, 500.0)
-    want = (
-        history.where(F.col("rating_before") == 500.0)
-        .groupBy("match_id").agg(
-            F.sum(F.col("is_radiant").cast("int")).alias("r"),
-            F.sum((~F.col("is_radiant")).cast("int")).alias("d"),
-        )
-    )
-    got = features.join(want, "match_id", "left").fillna(0, ["r", "d"])
-    assert got.where((F.col("radiant_debuts") != F.col("r")) | (F.col("dire_debuts") != F.col("d"))).count() == 0
+    features = forecast.pregame_features(history)
+    seen, want = set(), {}
+    for row in history.orderBy("finished_at", "match_id").collect():
+        sides = want.setdefault(row.match_id, [0, 0])
+        if (row.league_id, row.player_id) not in seen:
+            sides[0 if row.is_radiant else 1] += 1
+            seen.add((row.league_id, row.player_id))
+    assert {r.match_id: [r.radiant_debuts, r.dire_debuts] for r in features.collect()} == want
