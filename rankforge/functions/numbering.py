@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankforge.functions.storage import stored
+
 
 def number_rows(
     df: DataFrame,
@@ -48,3 +50,25 @@ def number_rows(
         .withColumn(name, (F.col("_bucket_offset") + F.row_number().over(within) + base - 1))
         .drop("_bucket_offset")
     )
+
+
+def number_sorted(
+    df: DataFrame, name: str, orders: Sequence[Column], start: Column | int = 1
+) -> DataFrame:
+    """Adds column ``name``: the position, from ``start``, of each row in the
+    whole table sorted by ``orders``, which must tell all rows apart.
+
+    Spark range-partitions the rows, so tasks get equal shares whatever the
+    keys are, and the result is written once before the shares are counted.
+    """
+    shares = stored(df.repartitionByRange(*orders).withColumn("_share", F.spark_partition_id()))
+    counts = shares.groupBy("_share").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_share", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_share").orderBy(*orders))
+    base = start if isinstance(start, Column) else F.lit(start)
+    return (
+        shares.join(offsets, "_share")
+        .withColumn(name, (F.col("_offset") + within + base - 1).cast("long"))
+        .drop("_share", "_offset")
+    )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankforge.functions.storage import stored
+
 ISSUE_CODES = (
     "no_time",
     "no_outcome",
@@ -34,7 +36,14 @@ def clean_results(results: DataFrame) -> DataFrame:
     return results.repartition("match_id").dropDuplicates()
 
 
-def _per_match_stats(clean: DataFrame, players: DataFrame) -> DataFrame:
+def unregistered_players(results: DataFrame, players: DataFrame) -> DataFrame:
+    """The distinct player_ids of results that players lacks, NULL left out."""
+    registered = players.select(F.col("user_id").alias("player_id"))
+    seen = results.where("player_id is not null").select("player_id").distinct()
+    return seen.join(registered, "player_id", "left_anti")
+
+
+def _per_match_stats(clean: DataFrame, unregistered: DataFrame) -> DataFrame:
     """Per match_id: side sizes, repeated players, bad roles, missing stats and
     unknown players, in two aggregation levels that both keep the match_id
     partitioning."""
@@ -54,17 +63,16 @@ def _per_match_stats(clean: DataFrame, players: DataFrame) -> DataFrame:
             ).cast("int")
         ).alias("missing_stat"),
     )
-    known = players.select(F.col("user_id").alias("player_id")).distinct().withColumn(
-        "known", F.lit(1)
+    per_player = per_player.join(
+        unregistered.withColumn("unregistered", F.lit(True)), "player_id", "left"
     )
-    per_player = per_player.join(known, "player_id", "left")
     return per_player.groupBy("match_id").agg(
         F.sum("n_rad").alias("n_rad"),
         F.sum("n_dire").alias("n_dire"),
         F.max("n").alias("max_rows_per_player"),
         F.max("bad_pos").alias("bad_pos"),
         F.max("missing_stat").alias("missing_stat"),
-        F.max(F.col("known").isNull().cast("int")).alias("unknown_player"),
+        F.max((F.col("unregistered") | F.col("player_id").isNull()).cast("int")).alias("unknown_player"),
     )
 
 
@@ -72,8 +80,11 @@ def validate_games(matches: DataFrame, results: DataFrame, players: DataFrame) -
     """One row per matches row with the sorted list of rules it breaks.
 
     Columns: match_id, league_id, issues (array of codes), is_valid.
+
+    The few unregistered players are found first and written as a small table,
+    so the result rows need not be shuffled by player.
     """
-    stats = _per_match_stats(clean_results(results), players)
+    stats = _per_match_stats(clean_results(results), stored(unregistered_players(results, players)))
     m = matches.select(
         "match_id", "league_id", "finished_at", "radiant_won", "radiant_kills",
         "dire_kills", "duration_sec",

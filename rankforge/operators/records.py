@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankforge.functions.columns import result_letter, shown, year_range
+from rankforge.operators.tables import transpose_table
 
 # The nine record metrics, in board column order.
 METRICS = (
@@ -140,23 +141,7 @@ def record_board(season: DataFrame) -> DataFrame:
 def board_by_position(board: DataFrame, records: tuple[str, ...], label: str = "record") -> DataFrame:
     """Chosen board columns as rows (row_no in the given order) and positions
     1..5 as columns pos_1..pos_5, per league with a board row."""
-    long = board.select(
-        "league_id", "pos", *[F.col(c) for c in records]
-    ).unpivot(["league_id", "pos"], list(records), label, "value")
-    # Every league gets every record row, even when no position holds it.
-    rows = F.array(*[F.struct(F.lit(r).alias(label), F.lit(i + 1).alias("row_no"))
-                     for i, r in enumerate(records)])
-    grid = board.select("league_id").distinct().select(
-        "league_id", F.inline(rows)
-    )
-    cells = long.where(F.col("pos").isin(*POSITIONS)).groupBy("league_id", label).pivot(
-        "pos", list(POSITIONS)
-    ).agg(F.max("value"))
-    out = grid.join(cells, ["league_id", label], "left")
-    return out.select(
-        "league_id", label, "row_no",
-        *[F.col(str(p)).alias(f"pos_{p}") for p in POSITIONS],
-    )
+    return transpose_table(board, "pos", records, POSITIONS, ["league_id"], label, "pos_")
 
 
 def best_board(board: DataFrame) -> DataFrame:

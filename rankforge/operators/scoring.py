@@ -46,22 +46,23 @@ def _with_side_net_worth(clean: DataFrame) -> DataFrame:
 
 
 def enrich_results(
-    clean: DataFrame, matches: DataFrame, players: DataFrame, keep_side_totals: bool = False
+    clean: DataFrame, matches: DataFrame, players: DataFrame | None, keep_side_totals: bool = False
 ) -> DataFrame:
     """Star join of clean results to their match and registered player.
 
     Rows without a match or a player drop out. With keep_side_totals the
     side's net worth over *all* clean rows rides along as team_net_worth, so
     that shares are taken against the whole side even where a row is lost to
-    the inner joins.
+    the inner joins. Without players, no player is looked up and no name added.
     """
     base = _with_side_net_worth(clean) if keep_side_totals else clean
     extra = ["team_net_worth"] if keep_side_totals else []
-    named = base.join(
-        players.select(F.col("user_id").alias("player_id"), "name"), "player_id"
-    )
-    joined = named.join(matches.select("match_id", *MATCH_COLUMNS), "match_id")
-    return joined.select(*RESULT_COLUMNS, "name", *MATCH_COLUMNS, *extra)
+    name = []
+    if players is not None:
+        base = base.join(players.select(F.col("user_id").alias("player_id"), "name"), "player_id")
+        name = ["name"]
+    joined = base.join(matches.select("match_id", *MATCH_COLUMNS), "match_id")
+    return joined.select(*RESULT_COLUMNS, *name, *MATCH_COLUMNS, *extra)
 
 
 def flag_winners(enriched: DataFrame) -> DataFrame:
@@ -111,9 +112,12 @@ def impact_shares(scored: DataFrame) -> DataFrame:
     )
 
 
-def scored_results(clean: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
+def scored_results(
+    clean: DataFrame, matches: DataFrame, players: DataFrame | None = None
+) -> DataFrame:
     """Every enriched result with is_winner, nw_share, impact, negative_impact,
-    carried and ruined, built in one pass."""
+    carried and ruined, built in one pass. players may be left out when all
+    players are known to be registered and names aren't needed."""
     enriched = enrich_results(clean, matches, players, keep_side_totals=True)
     return impact_shares(score_negative_impact(score_impact(net_worth_share(flag_winners(enriched)))))
 

@@ -9,45 +9,17 @@ reports reading it several times never replay it twice.
 
 from __future__ import annotations
 
-import tempfile
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankforge.functions.storage import checkpoint_dir, materialize
 from rankforge.operators import quality, rating, records, reports, scoring, streaks
 from rankforge.operators.rating import DEFAULT_PARAMS, RatingParams
 from rankforge.sources.tables import MatchStore
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
-
-    ``spark.checkpoint.dir`` is used as configured. Only a local session with
-    no setting gets a fresh folder of its own.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="rankforge-checkpoint-")
-        sc.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute df once into the checkpoint folder and cut its lineage, so a
-    lost executor re-reads the files instead of recomputing the plan."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class MatchPipeline:
     """Stages of the rating and report jobs over one store folder."""
 
@@ -87,14 +59,26 @@ class MatchPipeline:
         return scoring.scored_results(self.clean, self.store.matches, self.store.players)
 
     @cached_property
-    def valid_scored(self) -> DataFrame:
-        """Scored rows of valid games, with the game's pr_skew."""
-        rows = scoring.scored_results(self.valid_clean, self.store.matches, self.store.players)
+    def rated_rows(self) -> DataFrame:
+        """Scored rows of valid games with the game's pr_skew, without names.
+
+        All players of a valid game are registered, so nothing is looked up by
+        player and the rows stay partitioned by match."""
+        rows = scoring.scored_results(self.valid_clean, self.store.matches)
         return rows.withColumn("pr_skew", scoring.pr_skew_column())
 
+    @cached_property
+    def valid_scored(self) -> DataFrame:
+        """rated_rows with player names."""
+        return self._named(self.rated_rows)
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        names = self.store.players.select(F.col("user_id").alias("player_id"), "name")
+        return rows.join(names, "player_id")
+
     @cached_property
     def history(self) -> DataFrame:
-        return materialize(rating.replay_ratings(self.valid_scored, self.params))
+        return materialize(rating.replay_ratings(self.rated_rows, self.params))
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -103,8 +87,8 @@ class MatchPipeline:
     @cached_property
     def stats(self) -> DataFrame:
         """Per valid game and player: name and the raw k/d/a and net worth."""
-        return self.valid_scored.select(
-            "match_id", "player_id", "name", "kill", "death", "assist", "net_worth"
+        return self._named(
+            self.valid_clean.select("match_id", "player_id", "kill", "death", "assist", "net_worth")
         )
 
     @cached_property

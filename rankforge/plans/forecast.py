@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankforge.functions.storage import checkpoint_dir, materialize
 from rankforge.operators import forecast
-from rankforge.plans.core import MatchPipeline, checkpoint_dir, materialize
+from rankforge.plans.core import MatchPipeline
 
 # Games finished before this time train the model; later games are predicted.
 SPLIT_TIME = "2024-07-01 00:00:00"

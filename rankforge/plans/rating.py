@@ -40,7 +40,7 @@ def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lineups_with_today(p: MatchPipeline) -> DataFrame:
-    lineups = p.valid_scored.select("league_id", "match_id", "player_id", "is_radiant", "pos")
+    lineups = p.rated_rows.select("league_id", "match_id", "player_id", "is_radiant", "pos")
     return rating.team_strength(lineups, p.ratings, p.params)
 
 
@@ -51,7 +51,7 @@ def team_strength(spark: SparkSession, folder: str) -> DataFrame:
 
 def _pools(p: MatchPipeline) -> DataFrame:
     strength = _lineups_with_today(p)
-    dominance = p.valid_scored.select("match_id", "pr_skew").dropDuplicates(["match_id"])
+    dominance = p.rated_rows.select("match_id", "pr_skew").dropDuplicates(["match_id"])
     return strength.join(dominance, "match_id").withColumn(
         "pool", rating.pool_column(F.col("th_skew"), F.col("pr_skew"), p.params)
     )
@@ -67,7 +67,7 @@ def rating_pool(spark: SparkSession, folder: str) -> DataFrame:
 def rating_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's change per valid game if scored with today's ratings."""
     p = MatchPipeline(spark, folder)
-    shares = p.valid_scored.select(
+    shares = p.rated_rows.select(
         "match_id", "player_id", "is_radiant", "is_winner", "carried", "ruined"
     )
     return rating.rating_deltas(shares, _pools(p)).select(
@@ -81,7 +81,7 @@ def resume_ratings(
     """Replay only the valid games finishing at or after cutoff, starting from
     the ratings the saved history holds at the cutoff."""
     start = rating.ratings_at(saved_history, cutoff)
-    later = p.valid_scored.where(F.col("finished_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    later = p.rated_rows.where(F.col("finished_at") >= F.lit(cutoff).cast("timestamp_ntz"))
     return rating.replay_ratings(later, params or p.params, initial=start)
 
 
@@ -97,7 +97,7 @@ def rating_resume(spark: SparkSession, folder: str) -> DataFrame:
     p = MatchPipeline(spark, folder)
     cutoff = F.lit(RESUME_CUTOFF).cast("timestamp_ntz")
     earlier = materialize(
-        rating.replay_ratings(p.valid_scored.where(F.col("finished_at") < cutoff), p.params)
+        rating.replay_ratings(p.rated_rows.where(F.col("finished_at") < cutoff), p.params)
     )
     return resume_ratings(p, earlier, RESUME_CUTOFF)
 

@@ -90,7 +90,7 @@ def opponents(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much each role carries wins and ruins losses, over valid games."""
-    rows = MatchPipeline(spark, folder).valid_scored
+    rows = MatchPipeline(spark, folder).rated_rows
     return (
         rows.where(F.col("pos").between(1, 5))
         .groupBy("pos")

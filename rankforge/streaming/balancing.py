@@ -147,8 +147,7 @@ class BalancingStream:
             ratings=self.ratings,
         )
         resolved = job.resolved()
-        picks = balance.pick_splits(balance.score_splits(job.kept(resolved)))
-        fair = balance.fair_splits(balance.with_sides(picks, resolved))
+        fair = balance.fair_splits(job.picks(resolved))
         rejected = resolved.where(F.col("status") != "ok")
         ids = lobby_ids.select("lobby_id")
         self._replace("picks", PICKS_SCHEMA, touched, ids, fair)

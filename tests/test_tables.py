@@ -15,7 +15,7 @@ def test_register_names_is_exact_and_idempotent(spark):
     first = {r.name: (r.user_id, r.is_new) for r in tables.register_names(players, names).collect()}
     assert first == {"abc": (2, False), "Abc": (5, False), "": (10, True), "b'q": (11, True),
                      "zed": (12, True)}
-    grown = tables.append_rows(players, tables.new_players(tables.register_names(players, names)))
+    grown = tables.append_rows(players, tables.created_rows(tables.register_names(players, names)))
     again = {r.name: (r.user_id, r.is_new) for r in tables.register_names(grown, names).collect()}
     assert again == {k: (v[0], False) for k, v in first.items()}
 
