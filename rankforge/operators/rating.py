@@ -71,6 +71,12 @@ HISTORY_SCHEMA = T.StructType(
 
 HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
 
+# What a replay needs of every player of a game.
+REPLAY_COLUMNS = [
+    "league_id", "match_id", "finished_at", "player_id", "is_radiant", "pos",
+    "is_winner", "carried", "ruined", "pr_skew",
+]
+
 
 # ---------------------------------------------------------------------------
 # Stake and shares as column expressions (scoring line-ups against a table of
@@ -366,3 +372,34 @@ def ratings_at(history: DataFrame, cutoff: str) -> DataFrame:
     return before.groupBy("league_id", "player_id").agg(
         F.max_by("rating_after", F.struct("finished_at", "match_id")).alias("rating")
     )
+
+
+def first_changes(inputs: DataFrame, history: DataFrame) -> DataFrame:
+    """Per league the first game, in replay order, that only one of inputs and
+    history has: new since the history was saved, late ones included, or no
+    longer valid. Returns league_id, cut_time, cut_id; unchanged leagues have
+    no row."""
+    game = ["league_id", "finished_at", "match_id"]
+    now, saved = inputs.select(*game).distinct(), history.select(*game).distinct()
+    changed = now.join(saved, game, "left_anti").union(saved.join(now, game, "left_anti"))
+    first = F.min(F.struct("finished_at", "match_id"))
+    return changed.groupBy("league_id").agg(first.alias("cut")).select(
+        "league_id", F.col("cut.finished_at").alias("cut_time"), F.col("cut.match_id").alias("cut_id")
+    )
+
+
+def replay_changes(
+    inputs: DataFrame, history: DataFrame, cuts: DataFrame, params: RatingParams = DEFAULT_PARAMS
+) -> tuple[DataFrame, DataFrame]:
+    """History rows that stay, and the replay of each league in cuts
+    (first_changes()) from its cut on, starting from the ratings its players
+    had there."""
+    redone = F.struct("finished_at", "match_id") >= F.struct("cut_time", "cut_id")
+    marked = history.join(cuts, "league_id", "left")
+    kept = marked.where(F.col("cut_time").isNull() | ~redone)
+    last = F.struct("finished_at", "match_id")
+    start = kept.where("cut_time is not null").groupBy("league_id", "player_id").agg(
+        F.max_by("rating_after", last).alias("rating")
+    )
+    later = inputs.join(cuts, "league_id").where(redone)
+    return kept.drop("cut_time", "cut_id"), replay_ratings(later, params, initial=start)

@@ -7,9 +7,10 @@ from types import SimpleNamespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankforge.functions.storage import materialize, stored
 from rankforge.operators import rating, scoring
-from rankforge.operators.rating import HISTORY_COLUMNS, PUBLISHED_PARAMS, RatingParams
-from rankforge.plans.core import MatchPipeline, materialize
+from rankforge.operators.rating import HISTORY_COLUMNS, PUBLISHED_PARAMS, REPLAY_COLUMNS, RatingParams
+from rankforge.plans.core import MatchPipeline
 from rankforge.sources.tables import MatchStore
 
 
@@ -120,22 +121,33 @@ def lookup_player_history(
     )
 
 
+def _write_tables(p: MatchPipeline, history: DataFrame, out: str) -> None:
+    history.select(*HISTORY_COLUMNS).withColumn("year", F.year("finished_at")).write.mode(
+        "overwrite"
+    ).partitionBy("year").parquet(f"{out}/rating_history")
+    rating.current_ratings(history).write.mode("overwrite").partitionBy("league_id").parquet(
+        f"{out}/current_ratings"
+    )
+    p.validation.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{out}/invalid_games")
+
+
 def write_rating_tables(spark: SparkSession, folder: str, out: str) -> None:
     """Whole rating job: history partitioned by year, current ratings per
     league, and the invalid games set aside with their issues."""
     p = MatchPipeline(spark, folder)
-    p.history.select(*HISTORY_COLUMNS).withColumn("year", F.year("finished_at")).write.mode(
-        "overwrite"
-    ).partitionBy("year").parquet(f"{out}/rating_history")
-    p.ratings.write.mode("overwrite").partitionBy("league_id").parquet(f"{out}/current_ratings")
-    p.validation.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{out}/invalid_games")
+    _write_tables(p, p.history, out)
+
 
+def update_rating_tables(spark: SparkSession, folder: str, saved: str, out: str) -> None:
+    """Bring the tables that an earlier run wrote to saved up to date and write
+    them to the new folder out.
 
-def append_resumed_history(spark: SparkSession, folder: str, out: str, cutoff: str) -> None:
-    """Resume job: read the saved history as the start state, replay from the
-    cutoff and append only the new rows."""
+    Each league resumes after its last unchanged game, so a game that arrived
+    late is rated in its place and a league without news is only copied. saved
+    is left as it is, so an update that fails can simply run again."""
     p = MatchPipeline(spark, folder)
-    saved = spark.read.parquet(f"{out}/rating_history")
-    resumed = resume_ratings(p, saved, cutoff).withColumn("year", F.year("finished_at"))
-    fresh = resumed.join(saved.select("match_id", "player_id"), ["match_id", "player_id"], "left_anti")
-    fresh.write.mode("append").partitionBy("year").parquet(f"{out}/rating_history")
+    history = spark.read.parquet(f"{saved}/rating_history").select(*HISTORY_COLUMNS)
+    inputs = stored(p.rated_rows.select(*REPLAY_COLUMNS))
+    cuts = stored(rating.first_changes(inputs, history))
+    kept, replayed = rating.replay_changes(inputs, history, cuts, p.params)
+    _write_tables(p, stored(kept.unionByName(replayed)), out)

@@ -10,9 +10,7 @@ State, in a folder of the shared checkpoint area, bucketed by lobby:
 
 * ``rows`` - every arrived lobby and party row, one folder per micro-batch;
 * ``picks`` and ``rejected`` - the current picks and rejected lobbies; a
-  micro-batch rewrites only the buckets of the lobbies it touched. Each
-  rewritten bucket carries one marker row (lobby_id NULL) so that a bucket
-  left without picks still replaces its old files; readers drop it.
+  micro-batch rewrites only the buckets of the lobbies it touched.
 """
 
 from __future__ import annotations
@@ -106,22 +104,14 @@ class BalancingStream:
     def _path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
-    def _with_bucket_schema(self, schema: T.StructType) -> T.StructType:
-        return T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-
-    def _replace(self, name: str, schema: T.StructType, touched: list[int], lobbies: DataFrame, new: DataFrame) -> None:
-        """New content of the touched buckets of one state table: its rows
-        of untouched lobbies, the new rows and a marker row per bucket."""
-        old = read_state(self.spark, self._path(name), self._with_bucket_schema(schema))
-        keep = (
-            old.where(F.col(BUCKET).isin(touched) & F.col("lobby_id").isNotNull())
-            .join(lobbies, "lobby_id", "left_anti")
-        )
-        markers = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-        for field in schema.fields:
-            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
-        rows = keep.unionByName(_with_bucket(new.select(*schema.fieldNames()), self.buckets)).unionByName(markers)
-        rewrite_buckets(materialize(rows), self._path(name))
+    def _replace(
+        self, name: str, batch_id: int, touched: list[int], lobbies: DataFrame, new: DataFrame, schema: T.StructType
+    ) -> None:
+        """Write the touched buckets of one state table: the rows of their
+        other lobbies and the new rows."""
+        old = read_state(self.spark, self._path(name), schema, batch_id, touched)
+        rows = old.drop(BUCKET).join(lobbies, "lobby_id", "left_anti").unionByName(new.select(*schema.fieldNames()))
+        rewrite_buckets(_with_bucket(rows, self.buckets), self._path(name), batch_id, touched)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's rows and rebalance the lobbies it touched."""
@@ -150,18 +140,16 @@ class BalancingStream:
         fair = balance.fair_splits(job.picks(resolved))
         rejected = resolved.where(F.col("status") != "ok")
         ids = lobby_ids.select("lobby_id")
-        self._replace("picks", PICKS_SCHEMA, touched, ids, fair)
-        self._replace("rejected", REJECTED_SCHEMA, touched, ids, rejected)
+        self._replace("picks", batch_id, touched, ids, fair, PICKS_SCHEMA)
+        self._replace("rejected", batch_id, touched, ids, rejected, REJECTED_SCHEMA)
 
     def picks(self) -> DataFrame:
         """The current picks of every lobby."""
-        table = read_state(self.spark, self._path("picks"), self._with_bucket_schema(PICKS_SCHEMA))
-        return table.where(F.col("lobby_id").isNotNull()).select(*PICKS_SCHEMA.fieldNames())
+        return read_state(self.spark, self._path("picks"), PICKS_SCHEMA).drop(BUCKET)
 
     def rejected(self) -> DataFrame:
         """The lobbies that cannot be balanced, with why."""
-        table = read_state(self.spark, self._path("rejected"), self._with_bucket_schema(REJECTED_SCHEMA))
-        return table.where(F.col("lobby_id").isNotNull()).select(*REJECTED_SCHEMA.fieldNames())
+        return read_state(self.spark, self._path("rejected"), REJECTED_SCHEMA).drop(BUCKET)
 
     def run(self, rows_stream: DataFrame, checkpoint_location: str) -> DataFrame:
         """Consume every available micro-batch of the tagged rows, then

@@ -49,3 +49,18 @@ def test_csv_round_trip_keeps_nulls_and_microseconds(spark, tmp_path):
     back = import_table(spark, target, MATCHES_SCHEMA)
     assert back.schema == MATCHES_SCHEMA
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_any_dimension_gets_ids_and_defaults(spark):
+    heroes = spark.createDataFrame([], "hero_id long, name string, rank int")
+    names = spark.createDataFrame([("Zeus",), ("Axe",), (None,), ("Axe",)], "name string")
+    found = tables.register_names(heroes, names, "hero_id")
+    grown = tables.append_rows(heroes, tables.created_rows(found, {"rank": 7}))
+    assert sorted(tuple(r) for r in grown.collect()) == [(1, "Axe", 7), (2, "Zeus", 7)]
+
+
+def test_transpose_keeps_column_order_and_gaps(spark):
+    df = spark.createDataFrame([("x", 1, None), ("y", 3, 4)], "key string, b int, a int")
+    turned = tables.transpose_table(df, "key", ["b", "a"])
+    assert turned.columns == ["column", "row_no", "x", "y"]
+    assert sorted(tuple(r) for r in turned.collect()) == [("a", 2, None, 4), ("b", 1, 1, 3)]
