@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankforge.llm.tables import BLANK_RUN, read_table, running_total, stored
+from rankforge.functions.storage import stored
+from rankforge.llm.tables import BLANK_RUN, read_table, running_total
 
 MAX_EPOCHS = 3
 SHUFFLE_BUCKETS = 4096

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.functions.shipping import ship_by_value
-from rankforge.llm.tables import read_table, stored, words_of
+from rankforge.functions.storage import stored
+from rankforge.llm.tables import read_table, words_of
 
 ship_by_value(sys.modules[__name__])
 

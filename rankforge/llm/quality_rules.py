@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm.tables import read_table, stored, words_of
+from rankforge.functions.storage import stored
+from rankforge.llm.tables import read_table, words_of
 
 # Per measure: the least distance from the median that counts as unusual.
 # Where a group's own spread is larger, that decides.

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankforge.llm.tables import new_folder, read_table, stored
+from rankforge.functions.storage import stored
+from rankforge.llm.tables import new_folder, read_table
 
 MAGIC = "WARC/1.0\r\n"
 LEAST_SHARED_BYTES = 100

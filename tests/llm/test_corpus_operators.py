@@ -10,11 +10,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from rankforge.functions.storage import stored
 from rankforge.llm import (
     chat_format, disclosure, mixing, near_duplicates, packing, quality_rules, sharding,
     term_fingerprints, url_rules, warc_archive,
 )
-from rankforge.llm.tables import new_folder, stored
+from rankforge.llm.tables import new_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row int, kept string"
