@@ -215,8 +215,8 @@ def late_arrivals(matches: DataFrame) -> DataFrame:
     late = late.withColumn("d", micros).select(
         "league_id", "match_id", "finished_at", "loaded_at", lag
     )
-    replay = Window.partitionBy("league_id")
-    return late.withColumn("replay_from", F.min("finished_at").over(replay))
+    replay = late.groupBy("league_id").agg(F.min("finished_at").alias("replay_from"))
+    return late.join(replay, "league_id")
 
 
 def name_collisions(players: DataFrame) -> DataFrame:

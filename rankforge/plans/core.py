@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.functions.storage import checkpoint_dir, materialize
+from rankforge.functions.storage import materialize
 from rankforge.operators import quality, rating, records, reports, scoring, streaks
 from rankforge.operators.rating import DEFAULT_PARAMS, RatingParams
 from rankforge.sources.tables import MatchStore

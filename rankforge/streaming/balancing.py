@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankforge.functions.storage import materialize
 from rankforge.operators import balance
 from rankforge.plans.balance import Balancing
-from rankforge.plans.core import materialize
 from rankforge.streaming.state import BUCKET, bucket_of, read_state, rewrite_buckets, run_to_end
 
 ROW_SCHEMA = T.StructType(

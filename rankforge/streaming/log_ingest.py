@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankforge.functions.numbering import number_rows
-from rankforge.plans.core import materialize
+from rankforge.functions.storage import materialize
 from rankforge.sources import match_log
 from rankforge.sources.tables import MATCH_LOG_SCHEMA
 from rankforge.streaming.state import BUCKET, bucket_of, run_to_end

@@ -3,8 +3,6 @@ made-up tables."""
 
 import datetime as dt
 
-from pyspark.sql import types as T
-
 from rankforge.operators import tables
 from rankforge.sources.tables import MATCHES_SCHEMA, PLAYERS_SCHEMA, export_table, import_table
 
