@@ -8,9 +8,9 @@ the probability Jaccard similarity of their bags. Documents that agree in all
 registers of a band are candidates, and candidates whose shingle sets overlap by
 SIMILARITY or more are linked. Linked documents form a class.
 
-Equal texts are joined first and compared once. Inside a band documents are
-compared with a leader, not with each other, so work grows with the number of
-documents even if thousands are alike.
+Equal texts are joined first and compared once. Inside a band's bucket documents
+are compared with a leader first. That joins most that are alike, however many,
+and only what is then still in different classes is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.functions.shipping import ship_by_value
@@ -34,6 +34,9 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4
 WORDS_AT_ONCE = 400_000
+#: Documents of a large bucket are compared in blocks of about this size.
+BLOCK = 500
+SHINGLES_AT_ONCE = 4096
 
 U64 = np.uint64
 
@@ -147,18 +150,72 @@ def verify(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     return both.where(common >= SIMILARITY * united).select("doc_id", "leader")
 
 
-def _pairs(members: DataFrame, rank: Column) -> DataFrame:
-    """Each member of a band's bucket with the one of least rank there, unless
-    they are in one class already."""
-    leaders = members.groupBy("band").agg(
-        F.min_by(F.struct(F.col("doc_id").alias("leader"), F.col("class_id").alias("of")), rank)
-        .alias("first")
+def _pairs(members: DataFrame) -> DataFrame:
+    """Each member of a band's bucket with the least doc_id there."""
+    leaders = members.groupBy("band").agg(F.min("doc_id").alias("leader"))
+    return members.join(leaders, "band").where("doc_id <> leader").select("doc_id", "leader").distinct()
+
+
+def _link_classes(table: pa.Table) -> pa.Table:
+    """For applyInArrow: compares all documents of a table with each other and
+    links each class to the least one that similar documents lead to."""
+    classes = table.column("class_id").to_numpy()
+    sets = table.column("shingles").combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    _, item, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = holders > 1
+    doc = np.repeat(np.arange(len(sizes)), sizes)[shared[item]]
+    item = (np.cumsum(shared) - 1)[item[shared[item]]]
+    order = np.argsort(item)
+    doc, item = doc[order], item[order]
+    common = np.zeros((len(sizes), len(sizes)))
+    for begin in range(0, int(shared.sum()), SHINGLES_AT_ONCE):
+        first, last = np.searchsorted(item, [begin, begin + SHINGLES_AT_ONCE])
+        holds = np.zeros((len(sizes), item[last - 1] - begin + 1), np.float32)
+        holds[doc[first:last], item[first:last] - begin] = 1
+        common += holds @ holds.T
+    united = sizes[:, None] + sizes - common
+    linked = (common >= SIMILARITY * united) | (classes[:, None] == classes)
+    least, last = classes, None
+    while last is None or (least != last).any():
+        last, least = least, np.where(linked, least, classes.max()).min(axis=1)
+    links = np.unique(np.stack([classes, least])[:, least != classes], axis=1)
+    return pa.table({"doc_id": links[0], "leader": links[1]})
+
+
+def link_rest(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """Links (doc_id, leader) between the classes of members (band, doc_id,
+    class_id), from comparing all pairs in a bucket that are in different classes.
+
+    A bucket is cut into blocks, and every two blocks meet in a group of their
+    own. Blocks of its largest class, which are the last ones, do not meet each
+    other, so a few strangers among many copies cost little.
+    """
+    sizes = members.groupBy("band", "class_id").agg(F.count(F.lit(1)).alias("n"))
+    blocks = lambda n: F.ceil(n / BLOCK)
+    buckets = (
+        sizes.groupBy("band")
+        .agg(F.max(F.struct("n", "class_id")).alias("main"), F.sum("n").alias("n"))
+        .where("n > main.n")
+        .select(
+            "band", F.col("main.class_id").alias("main"), blocks(F.col("main.n")).alias("mains"),
+            blocks(F.col("n") - F.col("main.n")).alias("others"),
+        )
+    )
+    in_main = F.col("class_id") == F.col("main")
+    draw = F.xxhash64("doc_id")
+    own = F.when(in_main, F.col("others") + F.pmod(draw, "mains")).otherwise(F.pmod(draw, "others"))
+    most = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
+    placed = members.join(buckets, "band").select(
+        "band", "doc_id", "class_id", own.alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), most - 1)).alias("met"),
     )
     return (
-        members.join(leaders, "band")
-        .where(F.col("class_id") != F.col("first.of"))
-        .select("doc_id", F.col("first.leader").alias("leader"))
-        .distinct()
+        placed.where("own <> met")
+        .select("band", "doc_id", "class_id", F.least("own", "met").alias("a"), F.greatest("own", "met").alias("b"))
+        .join(signed.select("doc_id", "shingles"), "doc_id")
+        .groupBy("band", "a", "b")
+        .applyInArrow(_link_classes, "doc_id long, leader long")
     )
 
 
@@ -201,9 +258,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Texts are compared by their words; a text without words, or NULL, has no
     duplicates. A first round compares each document with the least doc_id in
-    each of its buckets. A second compares documents that are still in different
-    classes with a leader that differs from bucket to bucket, which finds links
-    that the first leader hid.
+    each of its buckets. A second compares all documents that share a bucket and
+    are still in different classes.
     """
     signed = stored(sign(docs))
     texts = stored(
@@ -212,12 +268,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     rows = texts.select("doc_id", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = stored(rows.join(shared, "band").withColumn("class_id", F.col("doc_id")))
-    links = stored(verify(_pairs(members, F.col("doc_id")), signed))
-    classes = connect(links)
-    regrouped = stored(_with_class(members.drop("class_id"), classes))
-    more = verify(_pairs(regrouped, F.xxhash64("band", "doc_id")), signed)
-    classes = connect(links.union(more))
+    members = stored(rows.join(shared, "band"))
+    links = stored(verify(_pairs(members), signed))
+    regrouped = stored(_with_class(members, connect(links)))
+    classes = connect(links.union(link_rest(regrouped, signed)))
     copies = signed.select("doc_id", "text_key").join(
         texts.select("text_key", F.col("doc_id").alias("first")), "text_key", "left"
     )

@@ -214,6 +214,8 @@ def test_near_duplicates_match_a_plain_comparison(spark, odd_docs, small_store):
         rows.append((100 + i, " ".join(words)))
     rows += [(200 + i, prose(20 + i, 200) + " " + prose(12, 120)) for i in range(40)]  # a shared passage
     rows += [(300, prose(11, 300).replace(" ", "\n"))]
+    for i in range(200):  # a large group just too different to link, but for pairs in it
+        rows.append((400 + i, f"{prose(13, 304)} {prose(1000 + i // 2, 15)} {prose(2000 + i, 30)}"))
     made = spark.createDataFrame(rows, "doc_id long, text string")
     real = spark.read.parquet(f"{small_store}/documents.parquet").select("doc_id", "text")
     for docs in (made, real, odd_docs.select("doc_id", "text")):
