@@ -4,20 +4,23 @@ E-mail and IP addresses, card and phone numbers are found by pattern. Removing
 them is not enough if a name or nickname beside them points to the same person.
 How much a term reveals about an entity is estimated from the whole corpus: of
 the information needed to single out the entity, what share does the term give?
-Terms near an entity that give most of it are treated like personal data.
+Terms near an entity that give most of it are treated like personal data wherever
+they stand, also far from the entity and in other documents.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from rankforge.functions.shipping import ship_by_value
 from rankforge.functions.storage import stored
@@ -41,10 +44,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TERM = re.compile(TERM_BREAK.replace("[", "[^", 1))
 
 SPAN = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-CONTEXT = pa.struct(
-    [("entity", pa.int64()), ("context", pa.int64()), ("term", pa.string()),
-     ("start", pa.int32()), ("end", pa.int32())]
-)
+CONTEXT = pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.string())])
 
 
 def find_emails(text: str) -> Iterator[tuple[int, int]]:
@@ -84,8 +84,8 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def find_contexts(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
-    """(entity, context, term, start, end) for every whole term within NEAR_CHARS
-    of personal data that is not itself part of any."""
+    """(entity, context, term) for every whole term within NEAR_CHARS of personal
+    data that is not itself part of any."""
     digest = lambda value: xxhash.xxh64_intdigest(value) - 2**63
     found = []
     for start, kind, end in spans:
@@ -96,45 +96,60 @@ def find_contexts(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
         for m in TERM.finditer(text, low, high):
             cut = m.start() == low > 0 or m.end() == high < len(text)
             if not cut and all(m.end() <= s[0] or m.start() >= s[2] for s in near):
-                found.append((entity, context, m[0], m.start(), m.end()))
+                found.append((entity, context, m[0]))
     return found
 
 
+def find_links(text: str, spans: list[tuple[int, int, int]], telling: set[str]) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of every telling term that is not part of personal data."""
+    reach = list(accumulate((end for _, _, end in spans), max))
+    return [
+        (m.start(), KINDS.index("link"), m.end())
+        for m in TERM.finditer(text)
+        if m[0].lower() in telling
+        and bisect_right(reach, m.start()) >= bisect_left(spans, (m.end(),))
+    ]
+
+
+def find_all(text: str | None, telling: list[str] | None) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of personal data and of the telling terms, sorted."""
+    spans = find_spans(text or "")
+    return sorted(spans + find_links(text, spans, set(telling))) if text and telling else spans
+
+
+def _as_rows(lists: list[list[tuple]], kind: pa.StructType) -> pa.Array:
+    return pa.array([[dict(zip(kind.names, row)) for row in rows] for rows in lists], pa.list_(kind))
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             texts = [text or "" for text in part.column("text").to_pylist()]
-            spans = [find_spans(text) for text in texts]
-            contexts = [find_contexts(text, own) if own else [] for text, own in zip(texts, spans)]
-            as_rows = lambda lists, kind: pa.array(
-                [[dict(zip(kind.names, row)) for row in rows] for rows in lists], pa.list_(kind)
-            )
+            contexts = [find_contexts(text, find_spans(text)) for text in texts]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), as_rows(spans, SPAN), as_rows(contexts, CONTEXT)],
-                names=["doc_id", "spans", "contexts"],
+                [part.column("doc_id"), _as_rows(contexts, CONTEXT)], names=["doc_id", "contexts"]
             )
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """doc_id, the spans of personal data and the terms near them."""
+    """doc_id and the terms near personal data."""
     return docs.select("doc_id", "text").mapInArrow(
-        _scan,
-        "doc_id long, spans array<struct<start:int,kind:int,end:int>>, "
-        "contexts array<struct<entity:long,context:long,term:string,start:int,end:int>>",
+        _scan, "doc_id long, contexts array<struct<entity:long,context:long,term:string>>"
     )
 
 
-def find_links(docs: DataFrame, scanned: DataFrame) -> DataFrame:
-    """(doc_id, links): the terms near personal data that disclose it.
+def find_telling(docs: DataFrame) -> DataFrame:
+    """(term): the terms that disclose the personal data they stand near.
 
     A term discloses log P(entity | term) / P(entity) of the -log P(entity) bits
     that single out the entity. All documents count for how common a term is.
     Copies of one text are one context, so a copied page does not make its words
     telling.
     """
+    scanned = stored(scan(docs))
     near = scanned.select("doc_id", F.explode("contexts").alias("c")).select(
-        "doc_id", "c.entity", "c.context", F.lower("c.term").alias("term"), "c.start", "c.end"
+        "doc_id", "c.entity", "c.context", F.lower("c.term").alias("term")
     )
     together = stored(
         near.groupBy("entity", "term")
@@ -148,26 +163,41 @@ def find_links(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     )
     needed = F.log2(F.lit(scanned.count()) / F.col("with_entity"))
     given = needed + F.log2(F.col("both") / F.col("with_term"))
-    telling = stored(
+    return stored(
         together.join(entities, "entity").join(with_term, "term")
         .where(F.try_divide(given, needed) >= DISCLOSURE)
-        .select("entity", "term")
+        .select("term").distinct()
     )
-    link = F.struct("start", F.lit(KINDS.index("link")).alias("kind"), "end")
-    return near.join(telling, ["entity", "term"]).groupBy("doc_id").agg(
-        F.collect_set(link).alias("links")
+
+
+def add_telling(docs: DataFrame) -> DataFrame:
+    """Adds _telling: the terms of each text that disclose a person anywhere in
+    docs, NULL if there are none."""
+    held = docs.select(F.col("doc_id").alias("_doc"), F.explode(terms_of(F.col("text"))).alias("term"))
+    telling = stored(
+        held.join(find_telling(docs), "term").groupBy("_doc").agg(F.collect_set("term").alias("_telling"))
     )
+    return docs.join(telling, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").drop("_doc")
+
+
+@F.arrow_udf(
+    ArrayType(
+        StructType().add("start", IntegerType()).add("kind", IntegerType()).add("end", IntegerType())
+    )
+)
+def _spans(texts: pa.Array, telling: pa.Array) -> pa.Array:
+    return _as_rows([find_all(*row) for row in zip(texts.to_pylist(), telling.to_pylist())], SPAN)
 
 
 @F.arrow_udf(StringType())
-def _redact(texts: pa.Array, links: pa.Array) -> pa.Array:
+def _redact(texts: pa.Array, telling: pa.Array) -> pa.Array:
     """Each text with its spans replaced by their kinds in brackets; of spans
     that overlap, the first names them all."""
     results = []
-    for text, extra in zip(texts.to_pylist(), links.to_pylist()):
-        spans = find_spans(text or "") + [(s["start"], s["kind"], s["end"]) for s in extra or []]
+    for text, terms in zip(texts.to_pylist(), telling.to_pylist()):
+        spans = find_all(text, terms)
         pieces, done = [], 0
-        for start, kind, end in sorted(spans):
+        for start, kind, end in spans:
             if start >= done:
                 pieces += [text[done:start], f"[{KINDS[kind]}]"]
             done = max(done, end)
@@ -178,9 +208,7 @@ def _redact(texts: pa.Array, links: pa.Array) -> pa.Array:
 def redact(docs: DataFrame) -> DataFrame:
     """docs with personal data and what discloses it generalised to its kind.
     NULL and clean texts stay as they are; n_chars follows the text."""
-    links = stored(find_links(docs, stored(scan(docs)))).withColumnRenamed("doc_id", "_doc")
-    joined = docs.join(links, F.col("doc_id") == F.col("_doc"), "left")
-    clean = joined.withColumn("text", _redact("text", "links")).select(docs.columns)
+    clean = add_telling(docs).withColumn("text", _redact("text", "_telling")).select(docs.columns)
     return clean.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
@@ -197,12 +225,11 @@ def _written(spans: Column) -> Column:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in every document and what discloses it."""
-    docs = read_table(spark, folder, "documents")
-    scanned = stored(scan(docs))
-    found = scanned.join(find_links(docs, scanned), "doc_id", "left")
-    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind)))
-    every = F.concat("spans", F.coalesce("links", F.array().cast(found.schema["spans"].dataType)))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = add_telling(docs).select("doc_id", _spans("text", "_telling").alias("every"))
+    number = lambda kind: F.size(F.filter("every", lambda s: s["kind"] == KINDS.index(kind)))
+    base = F.filter("every", lambda s: s["kind"] != KINDS.index("link"))
     return found.select(
         "doc_id", *(number(kind).cast("long").alias(f"n_{kind}") for kind in KINDS[:4]),
-        F.sha2(_written(F.col("spans")), 256).alias("base_sha256"), _written(every).alias("spans"),
+        F.sha2(_written(base), 256).alias("base_sha256"), _written(F.col("every")).alias("spans"),
     )

@@ -270,13 +270,14 @@ def test_personal_data_matches_the_patterns():
 
 def test_terms_that_disclose_a_person_are_generalised(spark):
     """A made-up nickname that only ever stands beside one made-up address."""
-    say = lambda i: f"{prose(i, 12)} the Zorro{'' if i % 2 else ','} zorro@mail.example wrote {prose(50 + i, 12)}"
+    say = lambda i: f"{prose(i, 12)} the Zorro{'' if i % 2 else ','} zorro@mail.example wrote {prose(50 + i, 12)} ZORRO"
     rows = [(i, say(i)) for i in range(6)] + [(10 + i, f"{prose(100 + i, 30)} the") for i in range(60)]
-    rows += [(90 + i, f"{prose(99, 20)} only@copy.example here") for i in range(9)] + [(99, None), (100, "")]
+    rows += [(90 + i, f"{prose(99, 20)} only@copy.example here") for i in range(9)] + [(99, None), (100, ""), (101, "so zorro left")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.lit(0))
     clean = rows_by(disclosure.redact(docs))
     assert all("[link]" in clean[i].text and "[email]" in clean[i].text for i in range(6))
-    assert all("orro" not in clean[i].text and " the " in clean[i].text for i in range(6))
+    assert all("orro" not in clean[i].text.lower() and " the " in clean[i].text for i in range(6))
+    assert clean[101].text == "so [link] left"
     assert clean[90].text == f"{prose(99, 20)} [email] here" and clean[12].text == rows[8][1]
     assert clean[99].text is None and clean[90].n_chars == len(clean[90].text)
 
