@@ -5,8 +5,9 @@ are mostly typing errors. What remains, the terms whose inverse document
 frequency lies in a band, is the lexicon. One hash of all of a document's
 lexicon terms would change with any of them, so a fingerprint has one part for
 each of several random subsets of the lexicon: a part survives an edit that
-touches none of its terms. The subsets shrink from a part of the lexicon to a
-small fraction, so that short and long documents both have telling parts.
+touches none of its terms. The subsets shrink from the whole lexicon to a small
+fraction, so that short and long documents both have telling parts and every
+text with a term has at least one.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ ship_by_value(sys.modules[__name__])
 
 #: Share of all documents that may hold a lexicon term.
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.01
-SUBSETS = 32
-#: The largest subset holds 1 / 2**3 of the lexicon, the smallest 1 / 2**10.
-HALVINGS = 3, 10
+#: A subset holds 1 / 2**h of the lexicon: 1/8 to 1/1024, then half and all of it.
+HALVINGS = [*np.linspace(3, 10, 32).tolist(), 1, 0]
+SUBSETS = len(HALVINGS)
 PART_CHARS = 8
 NO_TERMS = "0" * PART_CHARS
 #: Everything in ASCII that is neither a letter nor a digit ends a term.
@@ -60,7 +61,7 @@ def _parts(terms: np.ndarray, salts: np.ndarray, limits: np.ndarray) -> str:
     terms = np.sort(terms)
     draws = (terms[:, None] ^ salts) * np.uint64(0x9E3779B97F4A7C15)
     draws = (draws ^ (draws >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    subset, term = np.nonzero((draws < limits).T)
+    subset, term = np.nonzero((draws <= limits).T)
     parts = [NO_TERMS] * SUBSETS
     data, ends = terms[term].tobytes(), np.cumsum(np.bincount(subset, minlength=SUBSETS)) * 8
     for k in np.unique(subset).tolist():
@@ -76,7 +77,7 @@ def fingerprinter(docs: DataFrame) -> Callable[[Column], Column]:
     """
     shared = docs.sparkSession.sparkContext.broadcast(build_lexicon(docs))
     salts = np.random.default_rng(2048).integers(0, 2**64, SUBSETS, np.uint64)
-    limits = (2.0**64 * 0.5 ** np.linspace(*HALVINGS, SUBSETS)).astype(np.uint64)
+    limits = np.array([int(2.0**64 * 0.5**h) - 1 for h in HALVINGS], np.uint64)
 
     @F.arrow_udf("string")
     def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -198,6 +198,8 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     found = stored(docs.select("doc_id", term_fingerprints_of(F.col("text")).alias("a"), term_fingerprints_of(edited).alias("b")))
     prints = rows_by(found)
     assert prints[0].a == prints[200].a and prints[201].a == prints[202].a != prints[203].a
+    single = spark.range(200).select(term_fingerprints_of(F.concat(F.lit("one"), "id")).alias("a"))
+    assert len({r.a for r in single.collect()} - {prints[202].a}) == 200
     other = found.select((F.col("doc_id") + 1).alias("doc_id"), F.col("a").alias("c"))
     near = found.join(other, "doc_id").where("doc_id < 120").agg(
         F.avg(term_fingerprints.likeness(F.col("a"), F.col("b"))), F.avg(term_fingerprints.likeness(F.col("a"), F.col("c")))
