@@ -2,8 +2,8 @@
 
 A fixed cutoff that suits English prose rejects good German pages, and one that
 suits a forum rejects a code site. Here every (language, source) group gets its
-own limits from quantile sketches of its documents. Sketches merge, so a group
-that is too small to judge by itself takes the limits of its whole language.
+own limits from quantile sketches of its documents. The fewer documents a group
+has, the less sure its quantiles are, and the wider its limits.
 
 Everything is a built-in Spark function.
 """
@@ -25,7 +25,9 @@ MARGINS = {
     "letters_per_word": 2.5,
 }
 SPREADS = 4.0
-LEAST_GROUP = 200
+# The spread counts for more by this over the square root of the group's size: about two
+# standard errors of the median and the middle half's width.
+WIDENING = 2.0
 SKETCH_SIZE = 800
 MIN_WORDS = 50
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -124,34 +126,25 @@ def sketch(measured: DataFrame) -> DataFrame:
 
 def limits(sketches: DataFrame) -> DataFrame:
     """Lowest and highest accepted value per (lang, source) and measure:
-    the median plus or minus SPREADS times the middle half's width, and at
-    least the measure's margin."""
-    merged = lambda *keys: sketches.groupBy(*keys).agg(
+    the median plus or minus SPREADS times the middle half's width, more for
+    small groups, and at least the measure's margin."""
+    merged = sketches.groupBy("lang", "source").agg(
         F.sum("n_docs").alias("n_docs"),
         *(F.kll_merge_agg_double(m).alias(m) for m in MARGINS),
     )
-    own = merged("lang", "source").alias("own")
-    language = merged("lang").alias("language")
-    small = F.col("own.n_docs") < LEAST_GROUP
-    chosen = own.join(language, F.col("own.lang").eqNullSafe(F.col("language.lang"))).select(
-        F.col("own.lang").alias("lang"), F.col("own.source").alias("source"),
-        *(
-            F.when(small, F.col(f"language.{m}")).otherwise(F.col(f"own.{m}")).alias(m)
-            for m in MARGINS
-        ),
-    )
+    widened = 1 + WIDENING / F.sqrt("n_docs")
     bounds = []
     for m, margin in MARGINS.items():
         low, middle, high = (
             F.kll_sketch_get_quantile_double(F.col(m), F.lit(q)) for q in (0.25, 0.5, 0.75)
         )
-        width = F.greatest(F.lit(margin), SPREADS * (high - low))
+        width = F.greatest(F.lit(margin), widened * SPREADS * (high - low))
         bounds.append(
             F.struct(
                 F.round(middle - width, 2).alias("low"), F.round(middle + width, 2).alias("high")
             ).alias(m)
         )
-    return chosen.select("lang", "source", *bounds)
+    return merged.select("lang", "source", *bounds)
 
 
 def judge(measured: DataFrame, accepted: DataFrame) -> DataFrame:

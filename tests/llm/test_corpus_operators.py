@@ -68,10 +68,12 @@ def test_quality_limits_follow_the_group(spark):
     rows = [(i, prose(i, 60 + i % 9), "en", "plain", 0) for i in range(1000, 1250)]
     rows += [(i, noisy(i), "en", "code", 0) for i in range(2000, 2250)]
     rows += [(5000, noisy(3000), "en", "plain", 0), (5001, noisy(3001), "en", "tiny", 0)]
+    rows += [(i, noisy(i), "en", "small", 0) for i in range(6000, 6030)] + [(6030, prose(6030, 60) + " #" * 300, "en", "small", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = {r.doc_id for r in quality_rules.keep_good(docs).collect()}
     assert kept >= {r[0] for r in rows[:500]}
-    assert 5000 not in kept
+    assert kept >= {5001, *range(6000, 6030)}
+    assert not kept & {5000, 6030}
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
