@@ -87,10 +87,11 @@ def find_contexts(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
     """(entity, context, term) for every whole term within NEAR_CHARS of personal
     data that is not itself part of any."""
     digest = lambda value: xxhash.xxh64_intdigest(value) - 2**63
+    reach = list(accumulate((end for _, _, end in spans), max))
     found = []
     for start, kind, end in spans:
         low, high = max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
-        near = [s for s in spans if s[0] < high and s[2] > low] if len(spans) < 50 else [(start, kind, end)]
+        near = spans[bisect_right(reach, low) : bisect_left(spans, (high,))]
         value = text[start:end].lower() if kind == 0 else re.sub("[^0-9.]", "", text[start:end])
         entity, context = digest(f"{kind}:{value}"), digest(text[low:high])
         for m in TERM.finditer(text, low, high):

@@ -272,6 +272,16 @@ def test_personal_data_matches_the_patterns():
         assert disclosure.find_spans(text) == plain
 
 
+def test_long_contact_lists_are_read_like_short_ones():
+    """Made-up addresses, a line each."""
+    terms = lambda lines: {
+        c[2] for text in ["\n".join(f"call ann{i} at ann{i}@mail{i}.example" for i in range(lines))]
+        for c in disclosure.find_contexts(text, disclosure.find_spans(text))
+    }
+    for lines in (9, 49, 50, 300):
+        assert terms(lines) == {"call", "at", *(f"ann{i}" for i in range(lines))}
+
+
 def test_terms_that_disclose_a_person_are_generalised(spark):
     """A made-up nickname that only ever stands beside one made-up address."""
     say = lambda i: f"{prose(i, 12)} the Zorro{'' if i % 2 else ','} zorro@mail.example wrote {prose(50 + i, 12)} ZORRO"
