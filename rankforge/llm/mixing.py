@@ -9,6 +9,8 @@ where the total budget ends. Small sources run through up to MAX_EPOCHS times.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,11 +51,11 @@ def set_targets(sources: DataFrame) -> DataFrame:
     )
 
 
-def schedule(docs: DataFrame) -> DataFrame:
+def schedule(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per document with ``finish``: the finish time of each copy that
     the mix takes, none for a document it leaves out.
 
-    docs has doc_id, source and text. Sizes are words; a NULL text has none and
+    docs has doc_id, source, text and the carried columns, which stay. Sizes are words; a NULL text has none and
     is never taken. Only whole documents are taken: the one that the end of the
     budget cuts is taken if at least half of it lies before the end. The order
     is a hash of doc_id, so reruns agree.
@@ -62,6 +64,7 @@ def schedule(docs: DataFrame) -> DataFrame:
         docs.select(
             "doc_id", "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            *carried,
         )
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -87,17 +90,16 @@ def schedule(docs: DataFrame) -> DataFrame:
     taken = F.filter(times, lambda t: t["taken"] & (F.col("size") > 0))
     return served.select(
         "doc_id", "source", "size", "source_size", "target",
-        F.transform(taken, lambda t: t["finish"]).alias("finish"),
+        F.transform(taken, lambda t: t["finish"]).alias("finish"), *carried,
     )
 
 
 def mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus with the columns of docs, sorted by finish time. A
     document taken several times appears as often."""
-    times = schedule(docs).where(F.size("finish") > 0).select("doc_id", "finish")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("row"))
     return (
-        rows.join(times, "doc_id")
+        schedule(rows, ["row"])
         .select("doc_id", "row", F.explode("finish").alias("finish"))
         .orderBy("finish", "doc_id")
         .select("row.*")

@@ -190,6 +190,13 @@ def test_mix_reaches_its_targets(spark, odd_docs):
     assert sorted(mixed) == sorted(mixing.schedule(docs.repartition(7)).collect())
 
 
+def test_mix_takes_rows_without_an_id_of_their_own(spark):
+    ids = [None, None, 7, 7, 7, *range(10, 40)]
+    rows = [(doc, "a", f"{prose(i, 9)} end{i}") for i, doc in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert sorted(r.text for r in mixing.mix(docs).collect()) == sorted(text for _, _, text in rows)
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     common = [f"c{i}" for i in range(400)]
     text = lambda i: " ".join(common[(i * 37 + j * j) % 400] for j in range(60))
