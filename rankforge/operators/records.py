@@ -1,13 +1,13 @@
 """Season records per league and position: who holds the best and worst of
 nine metrics, as long tables, a wide board and two highlight boards.
 
-All nine metrics go through one unpivot and one aggregate, instead of one
+All extremes of the nine metrics come from one aggregate, instead of one
 join per metric and direction.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankforge.functions.columns import result_letter, shown, year_range
@@ -94,48 +94,43 @@ def position_extremes(season: DataFrame) -> DataFrame:
     )
 
 
+def _extreme_holders(season: DataFrame) -> DataFrame:
+    """One row per active (league, pos) with who holds each extreme in columns
+    max_<metric> and min_<metric>; their value is NULL where there is none.
+
+    All are taken in one aggregate, so that season rows are not repeated per metric."""
+    tie = [F.col("finished_at"), F.col("match_id"), F.col("player_id")]
+
+    def holder(column: str) -> Column:
+        direction, metric = column.split("_", 1)
+        value = F.col(metric).cast("long")
+        who = F.struct(value.alias("value"), "name", "result", "day", "match_id", "player_id")
+        return F.max_by(who, F.struct(value if direction == "max" else -value, *tie)).alias(column)
+
+    return season.groupBy("league_id", "pos").agg(*map(holder, BOARD_COLUMNS))
+
+
 def record_holders(season: DataFrame) -> DataFrame:
     """Who holds each extreme; ties go to the latest finished_at, then the
     highest match_id, then the highest player_id, for maxima and minima alike."""
-    long = _long_metrics(season).where(F.col("value").isNotNull())
-    holder = F.struct("value", "name", "result", "day", "match_id", "player_id")
-    tie = [F.col("finished_at"), F.col("match_id"), F.col("player_id")]
-    agg = long.groupBy("league_id", "pos", "metric").agg(
-        F.max_by(holder, F.struct(F.col("value"), *tie)).alias("max"),
-        F.max_by(holder, F.struct((-F.col("value")).alias("neg"), *tie)).alias("min"),
-    )
-    both = agg.select(
-        "league_id", "pos", "metric",
-        F.explode(
-            F.array(
-                F.struct(F.lit("max").alias("direction"), F.col("max").alias("h")),
-                F.struct(F.lit("min").alias("direction"), F.col("min").alias("h")),
-            )
-        ).alias("d"),
-    )
-    return both.select(
-        "league_id", "pos", "metric", F.col("d.direction").alias("direction"),
-        F.col("d.h.value").alias("value"), F.col("d.h.name").alias("name"),
-        F.col("d.h.result").alias("result"), F.col("d.h.day").alias("day"),
-        F.col("d.h.match_id").alias("match_id"), F.col("d.h.player_id").alias("player_id"),
+    long = _extreme_holders(season).unpivot(["league_id", "pos"], list(BOARD_COLUMNS), "column", "h")
+    return long.where("h.value is not null").select(
+        "league_id", "pos", F.expr("substring(column, 5)").alias("metric"),
+        F.left("column", F.lit(3)).alias("direction"),
+        "h.value", "h.name", "h.result", "h.day", "h.match_id", "h.player_id",
     )
 
 
 def record_board(season: DataFrame) -> DataFrame:
     """One row per active (league, pos): 18 labels '<name> | <value> | <W or L>
     | <yyyy-MM-dd>', max and min of every metric; NULL where there is no value."""
-    holders = record_holders(season).select(
-        "league_id", "pos",
-        F.concat_ws("_", "direction", "metric").alias("column"),
-        F.concat(
-            F.col("name"), F.lit(" | "), F.col("value").cast("string"), F.lit(" | "),
-            F.col("result"), F.lit(" | "), F.col("day"),
-        ).alias("label"),
-    )
-    wide = holders.groupBy("league_id", "pos").pivot("column", list(BOARD_COLUMNS)).agg(F.max("label"))
-    return active_positions(season).join(wide, ["league_id", "pos"], "left").select(
-        "league_id", "pos", *BOARD_COLUMNS
-    )
+    bar = F.lit(" | ")
+
+    def label(column: str) -> Column:
+        value, name, result, day = (F.col(f"{column}.{c}") for c in ("value", "name", "result", "day"))
+        return F.concat(name, bar, value.cast("string"), bar, result, bar, day).alias(column)
+
+    return _extreme_holders(season).select("league_id", "pos", *map(label, BOARD_COLUMNS))
 
 
 def board_by_position(board: DataFrame, records: tuple[str, ...], label: str = "record") -> DataFrame:

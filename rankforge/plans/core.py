@@ -2,9 +2,9 @@
 their scores and the materialized rating history.
 
 A job builds one ``MatchPipeline`` and reads the stages it needs; each stage
-is defined once and reused, and the rating history - the one stage with
-Python in it - is cut out of the lineage with a reliable checkpoint so that
-reports reading it several times never replay it twice.
+is defined once and reused. The scored rows of valid games and the rating history
+are written to the shared folder, so that reports reading them several times never
+validate or replay games twice.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.functions.storage import materialize
+from rankforge.functions.storage import materialize, stored
 from rankforge.operators import quality, rating, records, reports, scoring, streaks
-from rankforge.operators.rating import DEFAULT_PARAMS, RatingParams
+from rankforge.operators.rating import DEFAULT_PARAMS, REPLAY_COLUMNS, RatingParams
 from rankforge.sources.tables import MatchStore
 
 
+STAT_COLUMNS = ["kill", "death", "assist", "net_worth"]
+
+
 class MatchPipeline:
     """Stages of the rating and report jobs over one store folder."""
 
@@ -63,9 +66,12 @@ class MatchPipeline:
         """Scored rows of valid games with the game's pr_skew, without names.
 
         All players of a valid game are registered, so nothing is looked up by
-        player and the rows stay partitioned by match."""
+        player and the rows stay partitioned by match. The replay, the profiles
+        and the records all read them, so they are cleaned, validated and scored
+        once and then read from files."""
         rows = scoring.scored_results(self.valid_clean, self.store.matches)
-        return rows.withColumn("pr_skew", scoring.pr_skew_column())
+        scored = rows.withColumn("pr_skew", scoring.pr_skew_column())
+        return stored(scored.select(*REPLAY_COLUMNS, "impact", *STAT_COLUMNS))
 
     @cached_property
     def valid_scored(self) -> DataFrame:
@@ -87,9 +93,7 @@ class MatchPipeline:
     @cached_property
     def stats(self) -> DataFrame:
         """Per valid game and player: name and the raw k/d/a and net worth."""
-        return self._named(
-            self.valid_clean.select("match_id", "player_id", "kill", "death", "assist", "net_worth")
-        )
+        return self._named(self.rated_rows.select("match_id", "player_id", *STAT_COLUMNS))
 
     @cached_property
     def labelled(self) -> DataFrame:
