@@ -2,9 +2,9 @@
 
 E-mail and IP addresses, card and phone numbers are found by pattern. Removing
 them is not enough if a name or nickname beside them points to the same person.
-How much a term reveals about an entity is estimated from the whole corpus: of
-the information needed to single out the entity, what share does the term give?
-Terms near an entity that give most of it are treated like personal data wherever
+How much a term reveals about an entity is estimated from the whole corpus: once
+the term is known, how many bits are still missing to single out the entity?
+Terms near an entity that leave hardly any are treated like personal data wherever
 they stand, also far from the entity and in other documents.
 """
 
@@ -32,8 +32,11 @@ ship_by_value(sys.modules[__name__])
 KINDS = ["email", "ip", "card", "phone", "link"]
 #: A term must stand near an entity in so many different contexts,
 LEAST_CONTEXTS = 3
-#: and give this share of the information that singles out the entity.
-DISCLOSURE = 0.8
+#: leave at most so many bits that single out the entity (1: it is in every second
+#: document with the term),
+MOST_BITS_LEFT = 1.0
+#: and give at least so many, or else the entity is about as common everywhere.
+LEAST_BITS_GIVEN = 1.0
 NEAR_CHARS = 60
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -143,10 +146,10 @@ def scan(docs: DataFrame) -> DataFrame:
 def find_telling(docs: DataFrame) -> DataFrame:
     """(term): the terms that disclose the personal data they stand near.
 
-    A term discloses log P(entity | term) / P(entity) of the -log P(entity) bits
-    that single out the entity. All documents count for how common a term is.
-    Copies of one text are one context, so a copied page does not make its words
-    telling.
+    Of the -log P(entity) bits that single out an entity, a term leaves
+    -log P(entity | term), which doesn't depend on the size of the corpus, and gives
+    the rest. All documents count for how common a term is. Copies of one text are
+    one context, so a copied page does not make its words telling.
     """
     scanned = stored(scan(docs))
     near = scanned.select("doc_id", F.explode("contexts").alias("c")).select(
@@ -163,10 +166,10 @@ def find_telling(docs: DataFrame) -> DataFrame:
         .groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     )
     needed = F.log2(F.lit(scanned.count()) / F.col("with_entity"))
-    given = needed + F.log2(F.col("both") / F.col("with_term"))
+    left = F.log2(F.col("with_term") / F.col("both"))
     return stored(
         together.join(entities, "entity").join(with_term, "term")
-        .where(F.try_divide(given, needed) >= DISCLOSURE)
+        .where((left <= MOST_BITS_LEFT) & (needed - left >= LEAST_BITS_GIVEN))
         .select("term").distinct()
     )
 
@@ -174,11 +177,12 @@ def find_telling(docs: DataFrame) -> DataFrame:
 def add_telling(docs: DataFrame) -> DataFrame:
     """Adds _telling: the terms of each text that disclose a person anywhere in
     docs, NULL if there are none."""
-    held = docs.select(F.col("doc_id").alias("_doc"), F.explode(terms_of(F.col("text"))).alias("term"))
+    text = F.xxhash64("text")
+    held = docs.select(text.alias("_text"), F.explode(terms_of(F.col("text"))).alias("term"))
     telling = stored(
-        held.join(find_telling(docs), "term").groupBy("_doc").agg(F.collect_set("term").alias("_telling"))
+        held.join(find_telling(docs), "term").groupBy("_text").agg(F.collect_set("term").alias("_telling"))
     )
-    return docs.join(telling, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").drop("_doc")
+    return docs.join(telling, text == F.col("_text"), "left").drop("_text")
 
 
 @F.arrow_udf(

@@ -193,7 +193,7 @@ def link_rest(members: DataFrame, signed: DataFrame) -> DataFrame:
     """
     sizes = members.groupBy("band", "class_id").agg(F.count(F.lit(1)).alias("n"))
     blocks = lambda n: F.ceil(n / BLOCK)
-    buckets = (
+    buckets = stored(
         sizes.groupBy("band")
         .agg(F.max(F.struct("n", "class_id")).alias("main"), F.sum("n").alias("n"))
         .where("n > main.n")
@@ -290,10 +290,20 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """docs without near duplicates: of each class the least doc_id stays, and of
-    rows with one doc_id all stay."""
-    extra = stored(near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """docs without near duplicates: of each class the least doc_id stays.
+
+    Different texts with one doc_id, or none, are told apart; of a class with such
+    a text any one document stays. Equal rows count as one document and stay all.
+    """
+    repeated = stored(
+        docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1 or doc_id is null")
+        .select(F.col("doc_id").alias("_again"), F.lit(True).alias("_shared"))
+    )
+    own = F.when(F.col("_shared"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    rows = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_again")), "left").withColumn("_row", own)
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    extra = stored(classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_row")).distinct())
+    return rows.join(extra, "_row", "left_anti").select(docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

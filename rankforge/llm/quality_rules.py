@@ -3,31 +3,34 @@
 A fixed cutoff that suits English prose rejects good German pages, and one that
 suits a forum rejects a code site. Here every (language, source) group gets its
 own limits from quantile sketches of its documents. The fewer documents a group
-has, the less sure its quantiles are, and the wider its limits.
+has, the more its quantiles lean on those of its language, and these on the whole
+corpus's, so a new source can't set its own standards.
 
 Everything is a built-in Spark function.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.functions.storage import stored
 from rankforge.llm.tables import read_table, words_of
 
-# Per measure: the least distance from the median that counts as unusual.
-# Where a group's own spread is larger, that decides.
-MARGINS = {
-    "symbols_per_word": 0.4,
+# Per measure: the distance from the median that is never unusual. It matters for
+# measures that are 0 in nearly all documents of a group and so have no spread there.
+ALWAYS_USUAL = {
+    "symbols_per_word": 0.2,
     "duplicate_line_share": 0.4,
     "repeated_word_share": 0.35,
-    "letters_per_word": 2.5,
+    "letters_per_word": 0.5,
 }
-SPREADS = 4.0
-# The spread counts for more by this over the square root of the group's size: about two
-# standard errors of the median and the middle half's width.
-WIDENING = 2.0
+# Quantiles between which documents are taken to be good,
+USUAL = (0.15, 0.5, 0.85)
+# and how many times their distance from the median a value may lie beyond them.
+SPREADS = 6.0
+# Documents that weigh as much as what a wider group says.
+PRIOR_DOCS = 30
 SKETCH_SIZE = 800
 MIN_WORDS = 50
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -119,32 +122,46 @@ def sketch(measured: DataFrame) -> DataFrame:
     passed = lambda value: F.when(~F.col("base_failed"), value)
     sketches = measured.groupBy("lang", "source").agg(
         F.count(passed(F.lit(1))).alias("n_docs"),
-        *(F.kll_sketch_agg_double(passed(F.col(m)), F.lit(SKETCH_SIZE)).alias(m) for m in MARGINS),
+        *(F.kll_sketch_agg_double(passed(F.col(m)), F.lit(SKETCH_SIZE)).alias(m) for m in ALWAYS_USUAL),
     )
     return sketches.where("n_docs > 0")
 
 
+def _quantiles(sketches: DataFrame, *groups: str) -> DataFrame:
+    """Number of documents and USUAL quantiles of each measure per group."""
+    merged = sketches.groupBy(*groups).agg(
+        F.sum("n_docs").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in ALWAYS_USUAL)
+    )
+    at = lambda m: F.array(*(F.kll_sketch_get_quantile_double(F.col(m), F.lit(q)) for q in USUAL))
+    return merged.select(*groups, "n", *(at(m).alias(m) for m in ALWAYS_USUAL))
+
+
 def limits(sketches: DataFrame) -> DataFrame:
-    """Lowest and highest accepted value per (lang, source) and measure:
-    the median plus or minus SPREADS times the middle half's width, more for
-    small groups, and at least the measure's margin."""
-    merged = sketches.groupBy("lang", "source").agg(
-        F.sum("n_docs").alias("n_docs"),
-        *(F.kll_merge_agg_double(m).alias(m) for m in MARGINS),
+    """Lowest and highest accepted value per (lang, source) and measure.
+
+    A group's quantiles are averaged with its language's, which are averaged with the
+    corpus's, each weighted by its documents against PRIOR_DOCS.
+    """
+    groups = _quantiles(sketches, "lang", "source").alias("g")
+    languages = _quantiles(sketches, "lang").alias("l")
+    corpus = _quantiles(sketches.withColumn("_all", F.lit(1)), "_all").alias("c")
+    both = groups.join(languages, F.col("g.lang").eqNullSafe(F.col("l.lang"))).join(
+        F.broadcast(corpus), F.col("c._all") == F.lit(1)
     )
-    widened = 1 + WIDENING / F.sqrt("n_docs")
+
+    def blend(n: Column, own: Column, wider: Column) -> Column:
+        return (n * own + PRIOR_DOCS * wider) / (n + PRIOR_DOCS)
+
     bounds = []
-    for m, margin in MARGINS.items():
+    for m, usual in ALWAYS_USUAL.items():
         low, middle, high = (
-            F.kll_sketch_get_quantile_double(F.col(m), F.lit(q)) for q in (0.25, 0.5, 0.75)
-        )
-        width = F.greatest(F.lit(margin), widened * SPREADS * (high - low))
-        bounds.append(
-            F.struct(
-                F.round(middle - width, 2).alias("low"), F.round(middle + width, 2).alias("high")
-            ).alias(m)
+            blend(F.col("g.n"), F.col(f"g.{m}")[i], blend(F.col("l.n"), F.col(f"l.{m}")[i], F.col(f"c.{m}")[i]))
+            for i in range(3)
         )
-    return merged.select("lang", "source", *bounds)
+        least = F.least(low - SPREADS * (middle - low), middle - usual)
+        most = F.greatest(high + SPREADS * (high - middle), middle + usual)
+        bounds.append(F.struct(F.round(least, 3).alias("low"), F.round(most, 3).alias("high")).alias(m))
+    return both.select("g.lang", "g.source", *bounds)
 
 
 def judge(measured: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -155,7 +172,7 @@ def judge(measured: DataFrame, accepted: DataFrame) -> DataFrame:
         F.col("a.source")
     )
     broken = F.col("m.base_failed").cast("int")
-    for name in MARGINS:
+    for name in ALWAYS_USUAL:
         inside = F.col(f"m.{name}").between(F.col(f"a.{name}.low"), F.col(f"a.{name}.high"))
         broken = broken + F.coalesce(~inside, F.lit(False)).cast("int")
     return m.join(a, same, "left").select("m.*", (broken == 0).alias("kept"))

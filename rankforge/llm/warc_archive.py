@@ -61,7 +61,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = EPOCH) -> Non
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
         line("WARC-Date", F.lit(captured_at)),
-        line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]+", "%20")),
+        line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x85\u2028\u2029]+", "%20")),
         line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to"), F.lit(">"))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2("html", 256))),
         line("Content-Type", F.lit("application/http; msgtype=response")),
@@ -87,7 +87,7 @@ def _head(data: Column) -> Column:
 
 
 def _body_length(head: Column) -> Column:
-    return F.regexp_extract(head, r"(?im)^Content-Length: *(\d{1,18}) *$", 1).try_cast("long")
+    return F.regexp_extract(head, r"(?imd)^Content-Length: *(\d{1,18}) *\r?$", 1).try_cast("long")
 
 
 def _measures(data: Column) -> dict[str, Column]:
@@ -97,9 +97,11 @@ def _measures(data: Column) -> dict[str, Column]:
     head = _head(data)
     size = _body_length(head)
     used = F.octet_length(head) + 4
-    body = F.substring(data.cast("binary"), used + 1, size.cast("int"))
+    # A page may quote a header that tells any length.
+    most = F.least(size, F.octet_length(data)).cast("int")
+    body = F.substring(data.cast("binary"), used + 1, most)
     http = _head(body.cast("string"))
-    payload = F.substring(body, F.octet_length(http) + 5, size.cast("int"))
+    payload = F.substring(body, F.octet_length(http) + 5, most)
     return {
         "head": head,
         "needs": used + size + 4,
@@ -179,7 +181,7 @@ def reach(candidates: DataFrame) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    return F.nullif(F.regexp_extract("head", rf"(?im)^{name}: *(.*?)\r?$", 1), F.lit(""))
+    return F.nullif(F.regexp_extract("head", rf"(?imd)^{name}: *(.*?)\r?$", 1), F.lit(""))
 
 
 def _rejoin(pieces: DataFrame, candidates: DataFrame, cut: DataFrame) -> DataFrame:

@@ -63,15 +63,22 @@ def test_quality_counts_match_a_plain_count(spark, odd_docs, small_store):
 
 
 def test_quality_limits_follow_the_group(spark):
-    """A made-up source that writes symbols everywhere is judged by its own habits."""
-    noisy = lambda i: " ".join(f"{w} #" for w in prose(i, 60).split())
-    rows = [(i, prose(i, 60 + i % 9), "en", "plain", 0) for i in range(1000, 1250)]
+    """A made-up source that writes symbols everywhere is judged by its own habits,
+    one document of a new source by those of its language."""
+    # Words of equal length, or else word length alone would make documents unusual.
+    even = lambda seed, n: " ".join(f"w{10000 + (seed * 7919 + i) % 89991}x{seed}" for i in range(n))
+    noisy = lambda i: " ".join(f"{w} #" for w in even(i, 60).split())
+    rows = [(i, even(i, 60 + i % 9), "en", "plain", 0) for i in range(1000, 1250)]
     rows += [(i, noisy(i), "en", "code", 0) for i in range(2000, 2250)]
     rows += [(5000, noisy(3000), "en", "plain", 0), (5001, noisy(3001), "en", "tiny", 0)]
-    rows += [(i, noisy(i), "en", "small", 0) for i in range(6000, 6030)] + [(6030, prose(6030, 60) + " #" * 300, "en", "small", 0)]
+    rows += [(i, noisy(i), "en", "small", 0) for i in range(6000, 6030)] + [(6030, even(6030, 60) + " #" * 300, "en", "small", 0)]
+    rows += [(i, even(i, 60 + i % 9), "de", "plain", 0) for i in range(7000, 7250)]
+    rows += [(i, noisy(i) + " #" * (i - 7300), "de", f"new{i}", 0) for i in (7300, 7301)]
+    rows += [(7400, even(7400, 60), "de", "new too", 0), (7401, even(7401, 60), None, None, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = {r.doc_id for r in quality_rules.keep_good(docs).collect()}
     assert kept >= {r[0] for r in rows[:500]}
+    assert kept >= {*range(7000, 7250), 7400, 7401} and not kept & {7300, 7301}
     assert kept >= {5001, *range(6000, 6030)}
     assert not kept & {5000, 6030}
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
@@ -90,9 +97,10 @@ def test_archives_hold_every_page(spark):
     record = "WARC/1.0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     twin = "same " * 30
     html = [None, "", twin, "x", "x", twin, record * 3, "é" * 200 + "WARC/1.0\r\n", "WARC/1.0\r\n" * 4, twin]
+    html += ["WARC/1.0\r\nContent-Length: 99999999999\r\n\r\nabc"]
     html += [f"<p>{i}</p>" + record[: i % 40] * 2 + "z" * i for i in range(120)]
     pages = spark.createDataFrame(
-        [(i, None if i % 7 == 0 else f"http://a.b/\r\n{i}", h, "x") for i, h in enumerate(html)],
+        [(i, None if i % 7 == 0 else f"http://a.b/\r\n{i}\u2028Content-Length:5\x85Content-Length:5", h, "x") for i, h in enumerate(html)],
         "page_id long, url string, html string, head string",
     )
     path = new_folder(spark, "test")
@@ -248,6 +256,18 @@ def test_near_duplicates_match_a_plain_comparison(spark, odd_docs, small_store):
         assert found == {d: root(d) for d in texts}
 
 
+def test_removal_keeps_one_document_of_each_class(spark):
+    """Made-up texts: different ones under one doc_id or none are told apart."""
+    a, b, c = (prose(i, 80) for i in (71, 72, 73))
+    rows = [(3, a), (7, a), (7, b), (None, a), (None, c), (9, b + " end"), (11, None), (12, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted((r.text or "")[-3:] for r in kept if r.text not in (b, b + " end")) == sorted(["", "", a[-3:], c[-3:]])
+    assert sum(r.text in (b, b + " end") for r in kept) == 1
+    unique = docs.where("doc_id in (3, 9, 11)").union(spark.createDataFrame([(2, a)], docs.schema))
+    assert {r.doc_id for r in near_duplicates.drop_near_duplicates(unique).collect()} == {2, 9, 11}
+
+
 def test_personal_data_matches_the_patterns():
     """Made-up addresses and numbers, whole, broken and side by side."""
     patterns = {
@@ -303,6 +323,19 @@ def test_terms_that_disclose_a_person_are_generalised(spark):
     assert clean[99].text is None and clean[90].n_chars == len(clean[90].text)
 
 
+def test_telling_terms_match_a_plain_count(spark):
+    """Made-up nicknames beside addresses; how big the rest of the corpus is doesn't matter."""
+    rows = []
+    for name, beside, alone in (("smithson", 3, 17), ("zorro", 6, 2), ("quix", 4, 4), ("pibb", 2, 0)):
+        rows += [f"{prose(len(rows) + i, 12)} {name} {name[0]}@mail.example {prose(300 + len(rows) + i, 12)}" for i in range(beside)]
+        rows += [f"{prose(600 + len(rows) + i, 12)} {name}" for i in range(alone)]
+    for others in (100, 4000):
+        docs = spark.createDataFrame(
+            [(i, t) for i, t in enumerate(rows + [f"other {i}" for i in range(others)])], "doc_id long, text string"
+        )
+        assert {r.term for r in disclosure.find_telling(docs).collect()} == {"zorro", "quix"}
+
+
 def test_chats_read_back_as_written(spark):
     """Made-up chats that try to forge turns and escapes."""
     part = lambda kind, text=None, **more: {"kind": kind, "text": text, **more}
