@@ -25,11 +25,12 @@ def _bid(key: Column, shard: Column, weight: Column) -> Column:
     """log(u) / weight for u uniform in (0, 1): the largest of such bids falls
     to each shard as often as its share of the weights."""
     bits = F.shiftrightunsigned(F.xxhash64(key, shard), 11)
-    return F.ln((bits + F.lit(0.5)) / F.lit(float(1 << 53))) / weight
+    return F.try_divide(F.ln((bits + F.lit(0.5)) / F.lit(float(1 << 53))), weight)
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
-    """The shard, from 0, that wins key. A NULL key is a key like any other."""
+    """The shard, from 0, that wins key. A NULL key is a key like any other. A
+    shard of weight 0 takes nothing, which drains it."""
     bids = F.transform(
         F.array(*(F.lit(float(w)) for w in weights)),
         lambda w, i: F.struct(_bid(key, i, w).alias("bid"), i.alias("shard")),

@@ -62,12 +62,13 @@ class RuleIndex:
         for file, values in zip(self.names, (digests, entries)):
             np.save(os.path.join(folder, file), values[order])
             spark.sparkContext.addFile(os.path.join(folder, file))
+        self.most_labels = max((rule[: rule.index("/")].count(".") + 1 for rule in rules), default=1)
         self.path_lengths = sorted({len(rule[rule.index("/") :]) for rule in rules})
 
     def candidates(self, host: Column, path: Column) -> Column:
         """Every text that a fitting rule could have."""
         suffixes = F.transform(
-            F.sequence(F.lit(1), F.size(F.split(host, r"\."))),
+            F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(self.most_labels))),
             lambda n: F.array_join(F.slice(F.split(host, r"\."), -n, n), "."),
         )
         lengths = F.filter(

@@ -123,6 +123,7 @@ def test_url_rules_match_a_plain_search(spark):
         None, "", "no scheme", "http://", "https://Example.COM/en/x?y#z", "http://www.example.com/en/", "http://a.www.example.com/en/q",
         "http://example.com/EN/", "http://notexample.com/en/", "ftp://x.net/es/1", "http://net/es/", "http://x.net/es", "a://b://c.com/",
         "http://é.org/üx", "http://example.com?/en/", "http://.com/", "http://com", "http://example.com\n/en/",
+        "http://" + "a." * 20_000 + "example.com/en/",
     ]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     for page, row in rows_by(url_rules.judge_urls(pages, rules), "page_id").items():
@@ -368,3 +369,5 @@ def test_shards_move_few_records(spark):
         assert row.grown in (row.shard, 4)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(abs(counts[i] / 6002 - w / 4.5) < 0.03 for i, w in enumerate(weights))
+    drained = sharding.place(rows, "id", [1.0, 0.0, 1.0], ["size"])
+    assert {r.shard for r in drained.collect()} == {0, 2} and sharding.place(rows.limit(0), "id", weights).count() == 0
