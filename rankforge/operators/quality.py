@@ -236,3 +236,25 @@ def name_collisions(players: DataFrame) -> DataFrame:
         )
         .where(F.size("user_ids") >= 2)
     )
+
+
+def merged_players(players: DataFrame) -> DataFrame:
+    """Who becomes whom when players whose names differ only in letter case, or not
+    at all, are taken for one: user_id and merged_into, the lowest of their ids.
+    Players with a NULL or empty name are merged with nobody."""
+    same = name_collisions(players.where("name <> ''"))
+    return same.select(
+        F.explode(F.slice("user_ids", F.lit(2), F.size("user_ids"))).alias("user_id"),
+        F.get("user_ids", F.lit(0)).alias("merged_into"),
+    )
+
+
+def merge_players(
+    results: DataFrame, players: DataFrame, merged: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Results and players with the ids of merged (merged_players()) replaced."""
+    renamed = merged.select(F.col("user_id").alias("player_id"), "merged_into")
+    rewritten = results.join(renamed, "player_id", "left").withColumn(
+        "player_id", F.coalesce("merged_into", "player_id")
+    )
+    return rewritten.select(results.columns), players.join(merged, "user_id", "left_anti").select(players.columns)

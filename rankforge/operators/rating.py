@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 
 from rankforge.functions.columns import position_weight, ratio, shown
 from rankforge.functions.shipping import ship_by_value
+from rankforge.functions.storage import stored
 
 
 @dataclass(frozen=True)
@@ -403,3 +405,31 @@ def replay_changes(
     )
     later = inputs.join(cuts, "league_id").where(redone)
     return kept.drop("cut_time", "cut_id"), replay_ratings(later, params, initial=start)
+
+
+def replay_in_slices(
+    inputs: DataFrame, starts: Sequence[str], params: RatingParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """replay_ratings() in slices of time that begin at starts (ascending; what
+    is earlier makes the first slice).
+
+    Each slice is written before the next one begins with the ratings reached, so
+    that a lost executor costs a league one slice and not its whole history.
+    """
+    bounds = [None, *starts, None]
+    parts, ratings = [], None
+    for start, end in zip(bounds, bounds[1:]):
+        rows = inputs
+        if start is not None:
+            rows = rows.where(F.col("finished_at") >= F.lit(start).cast("timestamp_ntz"))
+        if end is not None:
+            rows = rows.where(F.col("finished_at") < F.lit(end).cast("timestamp_ntz"))
+        part = stored(replay_ratings(rows, params, ratings))
+        parts.append(part)
+        if end is not None:
+            reached = current_ratings(part).select("league_id", "player_id", "rating")
+            if ratings is not None:
+                idle = ratings.join(reached, ["league_id", "player_id"], "left_anti")
+                reached = reached.unionByName(idle)
+            ratings = stored(reached)
+    return reduce(DataFrame.unionByName, parts)

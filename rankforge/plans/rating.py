@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.functions.storage import materialize, stored
-from rankforge.operators import rating, scoring
+from rankforge.functions.storage import checkpoint_dir, materialize, stored
+from rankforge.operators import quality, rating, scoring
 from rankforge.operators.rating import HISTORY_COLUMNS, PUBLISHED_PARAMS, REPLAY_COLUMNS, RatingParams
 from rankforge.plans.core import MatchPipeline
 from rankforge.sources.tables import MatchStore
@@ -131,6 +132,45 @@ def _write_tables(p: MatchPipeline, history: DataFrame, out: str) -> None:
     p.validation.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{out}/invalid_games")
 
 
+def _corrected(store: MatchStore) -> dict[str, DataFrame]:
+    """The base tables without games recorded twice and with players under two
+    spellings merged, and the dropped games and merged ids."""
+    mapping = stored(quality.dedupe_matches(store.matches, store.results))
+    merged = stored(quality.merged_players(store.players))
+    matches, results = quality.drop_duplicate_games(store.matches, store.results, mapping)
+    results, players = quality.merge_players(results, store.players, merged)
+    return {
+        "matches": matches, "player_results": results, "players": players,
+        "dropped_games": mapping.where("is_duplicate"), "merged_players": merged,
+    }
+
+
+def write_corrected_tables(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the corrected base tables to out, each as <name>.parquet, so that out
+    is a store folder of its own; dropped_games and merged_players tell what changed."""
+    for name, table in _corrected(MatchStore(spark, folder)).items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+
+
+def corrected_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Current ratings after games recorded twice are dropped and players under two
+    spellings are merged, beside the ratings without these repairs."""
+    out = f"{checkpoint_dir(spark)}/corrected-{uuid.uuid4().hex}"
+    write_corrected_tables(spark, folder, out)
+    merged = spark.read.parquet(f"{out}/merged_players.parquet").groupBy(
+        F.col("merged_into").alias("player_id")
+    ).agg(F.array_sort(F.collect_list("user_id")).alias("merged_ids"))
+    before = MatchPipeline(spark, folder).ratings.select(
+        "league_id", "player_id", F.col("rating").alias("rating_uncorrected"),
+        F.col("games").alias("games_uncorrected"),
+    )
+    rated = MatchPipeline(spark, out).ratings.select("league_id", "player_id", "rating", "games")
+    return rated.join(before, ["league_id", "player_id"], "left").join(merged, "player_id", "left").select(
+        "league_id", "player_id", "rating", "games", "rating_uncorrected", "games_uncorrected",
+        F.coalesce("merged_ids", F.array().cast("array<bigint>")).alias("merged_ids"),
+    )
+
+
 def write_rating_tables(spark: SparkSession, folder: str, out: str) -> None:
     """Whole rating job: history partitioned by year, current ratings per
     league, and the invalid games set aside with their issues."""
@@ -138,6 +178,31 @@ def write_rating_tables(spark: SparkSession, folder: str, out: str) -> None:
     _write_tables(p, p.history, out)
 
 
+def _catch_up(p: MatchPipeline, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Saved history rows that stay, and the games that are rated now or again."""
+    cuts = stored(rating.first_changes(p.rated_rows, history))
+    return rating.replay_changes(p.rated_rows.select(*REPLAY_COLUMNS), history, cuts, p.params)
+
+
+LOADED_SINCE = "2024-07-01 00:00:00"
+
+
+def rating_catch_up(spark: SparkSession, folder: str, since: str = LOADED_SINCE) -> DataFrame:
+    """What changes when the games loaded from since on reach a history that was
+    saved before: every game rated for the first time or again, with the rating
+    saved for it."""
+    p = MatchPipeline(spark, folder)
+    known = p.store.matches.where(F.col("loaded_at") < F.lit(since).cast("timestamp_ntz"))
+    earlier = SimpleNamespace(matches=known, results=p.store.results, players=p.store.players)
+    saved = MatchPipeline(spark, None, p.params, store=earlier).history
+    _, replayed = _catch_up(p, saved)
+    before = saved.select("match_id", "player_id", F.col("rating_after").alias("rating_saved"))
+    return replayed.join(before, ["match_id", "player_id"], "left").select(
+        "league_id", "match_id", "finished_at", "player_id", F.col("rating_saved").isNull().alias("is_new"),
+        "rating_saved", "rating_before", "rating_after",
+    )
+
+
 def update_rating_tables(spark: SparkSession, folder: str, saved: str, out: str) -> None:
     """Bring the tables that an earlier run wrote to saved up to date and write
     them to the new folder out.
@@ -147,7 +212,5 @@ def update_rating_tables(spark: SparkSession, folder: str, saved: str, out: str)
     is left as it is, so an update that fails can simply run again."""
     p = MatchPipeline(spark, folder)
     history = spark.read.parquet(f"{saved}/rating_history").select(*HISTORY_COLUMNS)
-    inputs = stored(p.rated_rows.select(*REPLAY_COLUMNS))
-    cuts = stored(rating.first_changes(inputs, history))
-    kept, replayed = rating.replay_changes(inputs, history, cuts, p.params)
+    kept, replayed = _catch_up(p, history)
     _write_tables(p, stored(kept.unionByName(replayed)), out)

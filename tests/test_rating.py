@@ -128,3 +128,13 @@ def test_resume_from_saved_ratings_equals_full_replay(spark, rows):
     got = {(r.match_id, r.player_id): r.rating_after for r in resumed.collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(v, abs=1e-9) for k, v in want.items())
+
+
+def test_replay_in_slices_equals_one_replay(spark, rows):
+    inputs = spark.createDataFrame(rows, INPUT_SCHEMA)
+    want = {(r.match_id, r.player_id): r.rating_after for r in rating.replay_ratings(inputs).collect()}
+    times = sorted(r.finished_at for r in inputs.select("finished_at").distinct().collect())
+    starts = [str(times[len(times) * i // 4]) for i in (1, 2, 3)]
+    sliced = rating.replay_in_slices(inputs, starts).collect()
+    assert len(sliced) == len(want)
+    assert {(r.match_id, r.player_id): r.rating_after for r in sliced} == pytest.approx(want)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankforge.functions.columns import shown
-from rankforge.operators import forecast, quality, reports
+from rankforge.operators import forecast, quality, rating, records, reports
+from rankforge.plans import rating as rating_jobs
 from rankforge.plans.core import MatchPipeline
 
 DAY = datetime(2024, 3, 1, 12)
@@ -82,3 +83,66 @@ def test_only_a_first_game_is_a_debut(store):
     features = forecast.pregame_features(MatchPipeline(None, None, store=store).history)
     debuts = {r.match_id: (r.radiant_debuts, r.dire_debuts) for r in features.collect()}
     assert debuts == {1: (5, 5), 2: (0, 0), 3: (0, 0)}
+
+
+def test_a_first_game_scored_by_tables_equals_the_replay(spark, store):
+    """Strength, pool and deltas from a table of ratings give what the replay gives."""
+    pipeline = MatchPipeline(None, None, store=store)
+    rows = pipeline.rated_rows.where("match_id = 1")
+    nobody = spark.createDataFrame([], "league_id long, player_id long, rating double")
+    strength = rating.team_strength(rows, nobody).join(rows.select("match_id", "pr_skew").distinct(), "match_id")
+    pools = strength.withColumn("pool", rating.pool_column(F.col("th_skew"), F.col("pr_skew")))
+    first = pools.first()
+    # Five players of 500 with weights 2, 1.75, 1.5, 1.25 and 1 a side; 30 kills to 20 in half an hour.
+    assert (first.radiant_strength, first.dire_strength, first.th_skew) == (3750, 3750, 1)
+    assert first.pr_skew == pytest.approx(1.5**3) and first.pool == pytest.approx(50 * 3.375**0.2)
+    deltas = {r.player_id: r.delta for r in rating.rating_deltas(rows, pools).collect()}
+    replayed = {r.player_id: r.delta for r in pipeline.history.where("match_id = 1").collect()}
+    assert deltas == pytest.approx(replayed) and sum(deltas.values()) == pytest.approx(0)
+
+
+def test_extremes_of_each_position(store):
+    season = MatchPipeline(None, None, store=store).season(2024)
+    facts = season.collect()
+    extremes = records.position_extremes(season).collect()
+    assert len(extremes) == 5 * len(records.METRICS)
+    for r in extremes:
+        values = [f[r.metric] for f in facts if f.pos == r.pos and f[r.metric] is not None]
+        assert (r.min_value, r.max_value) == (min(values, default=None), max(values, default=None))
+
+
+def test_merged_spellings_and_repeated_games(spark, store):
+    """Players 3 and 12 are one person, who is on both sides of game 3; empty names are nobody."""
+    players = store.players.where("user_id <> 3").union(
+        spark.createDataFrame([(3, "Ann"), (12, "aNN"), (13, ""), (14, ""), (15, None)], store.players.schema))
+    other = F.when((F.col("match_id") == 3) & (F.col("player_id") == 8) | (F.col("match_id") == 2) & (F.col("player_id") == 3), 12)
+    results = store.results.withColumn("player_id", other.otherwise(F.col("player_id")).cast("long"))
+    merged = quality.merged_players(players)
+    assert [tuple(r) for r in merged.collect()] == [(12, 3)]
+    rewritten, left = quality.merge_players(results, players, merged)
+    assert {r.user_id for r in left.collect()} == {*range(1, 11), 13, 14, 15}
+    valid = {r.match_id: r.is_valid for r in quality.validate_games(store.matches, rewritten, left).collect()}
+    assert valid == {1: True, 2: True, 3: False}
+
+
+def test_corrected_ratings_keep_the_league_mean(spark, small_store):
+    rows = rating_jobs.corrected_ratings(spark, small_store).collect()
+    leagues = {}
+    for r in rows:
+        leagues.setdefault(r.league_id, []).append(r.rating)
+        assert r.merged_ids == sorted(r.merged_ids) and r.player_id not in r.merged_ids
+    assert all(sum(v) / len(v) == pytest.approx(500) for v in leagues.values())
+
+
+def test_catching_up_gives_the_whole_history(spark, small_store):
+    """The saved rows that stay and those rated now make up the history of all games."""
+    whole = {(r.match_id, r.player_id): r for r in rating_jobs.rating_history(spark, small_store).collect()}
+    changed = rating_jobs.rating_catch_up(spark, small_store).collect()
+    first = {}
+    for r in changed:
+        row = whole[r.match_id, r.player_id]
+        assert (r.rating_before, r.rating_after) == pytest.approx((row.rating_before, row.rating_after))
+        if r.is_new:
+            first[r.league_id] = min(first.get(r.league_id, (row.finished_at, r.match_id)), (row.finished_at, r.match_id))
+    later = {k for k, r in whole.items() if r.league_id in first and (r.finished_at, r.match_id) >= first[r.league_id]}
+    assert {(r.match_id, r.player_id) for r in changed} == later and 0 < len(later) < len(whole)
