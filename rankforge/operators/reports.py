@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankforge.functions.columns import outcome_flag, percent_text, ratio, result_letter, shown
-
+from rankforge.operators.tables import transpose_table
 
 
 def _timeline_key() -> F.Column:
@@ -228,3 +228,31 @@ def hero_usage(rows: DataFrame, heroes: DataFrame, n_games: DataFrame) -> DataFr
         ratio(F.col("wins"), F.col("picks")).alias("win_rate"),
         ratio(F.coalesce(F.col("picks"), F.lit(0)), F.col("games")).alias("pick_share"),
     )
+
+
+SIDE_MEASURES = ("win_rate", "kills", "deaths", "net_worth", "strength")
+
+
+def side_comparison(rows: DataFrame, valid_matches: DataFrame, games: DataFrame) -> DataFrame:
+    """Radiant and Dire side by side: per league one row per measure, each the mean
+    over the league's valid games.
+
+    rows: scored rows of valid games. games: game_level()."""
+    sides = {"radiant": "is_radiant", "dire": "not is_radiant"}
+    players = rows.groupBy("match_id").agg(*[
+        F.sum(F.expr(f"if({is_side}, {stat}, null)")).alias(f"{side}_{name}")
+        for side, is_side in sides.items() for stat, name in (("death", "deaths"), ("net_worth", "net_worth"))
+    ])
+    scores = valid_matches.select("match_id", "radiant_kills", "dire_kills")
+    per_game = games.join(scores, "match_id").join(players, "match_id").withColumns({
+        "radiant_win_rate": F.col("radiant_won"), "dire_win_rate": 1 - F.col("radiant_won"),
+    })
+    means = per_game.groupBy("league_id").agg(*[
+        F.avg(f"{side}_{measure}").cast("double").alias(f"{side}_{measure}")
+        for side in sides for measure in SIDE_MEASURES
+    ])
+    table = means.select("league_id", F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), *[F.col(f"{side}_{m}").alias(m) for m in SIDE_MEASURES])
+        for side in sides
+    ])))
+    return transpose_table(table, "side", SIDE_MEASURES, list(sides), ["league_id"], label="measure")

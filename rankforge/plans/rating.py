@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.functions.storage import checkpoint_dir, materialize, stored
-from rankforge.operators import quality, rating, scoring
+from rankforge.operators import quality, rating, scoring, skills
 from rankforge.operators.rating import HISTORY_COLUMNS, PUBLISHED_PARAMS, REPLAY_COLUMNS, RatingParams
 from rankforge.plans.core import MatchPipeline
 from rankforge.sources.tables import MatchStore
@@ -41,6 +41,17 @@ def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return MatchPipeline(spark, folder).ratings
 
 
+def order_free_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Skills estimated from all valid games of a league at once, on the scale of the
+    rating and beside it, to show how much the rating owes to the order of games."""
+    p = MatchPipeline(spark, folder)
+    found = skills.order_free_skills(p.rated_rows)
+    return found.join(p.ratings.select("league_id", "player_id", "rating"), ["league_id", "player_id"]).select(
+        "league_id", "player_id", (F.lit(p.params.start) + 100 * F.col("skill")).alias("skill_rating"),
+        "rating", "games",
+    )
+
+
 def _lineups_with_today(p: MatchPipeline) -> DataFrame:
     lineups = p.rated_rows.select("league_id", "match_id", "player_id", "is_radiant", "pos")
     return rating.team_strength(lineups, p.ratings, p.params)
@@ -122,7 +133,8 @@ def lookup_player_history(
     )
 
 
-def _write_tables(p: MatchPipeline, history: DataFrame, out: str) -> None:
+def write_history(p: MatchPipeline, history: DataFrame, out: str) -> None:
+    """Write a rating history, the ratings it ends with and the games it leaves out."""
     history.select(*HISTORY_COLUMNS).withColumn("year", F.year("finished_at")).write.mode(
         "overwrite"
     ).partitionBy("year").parquet(f"{out}/rating_history")
@@ -175,7 +187,7 @@ def write_rating_tables(spark: SparkSession, folder: str, out: str) -> None:
     """Whole rating job: history partitioned by year, current ratings per
     league, and the invalid games set aside with their issues."""
     p = MatchPipeline(spark, folder)
-    _write_tables(p, p.history, out)
+    write_history(p, p.history, out)
 
 
 def _catch_up(p: MatchPipeline, history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -213,4 +225,4 @@ def update_rating_tables(spark: SparkSession, folder: str, saved: str, out: str)
     p = MatchPipeline(spark, folder)
     history = spark.read.parquet(f"{saved}/rating_history").select(*HISTORY_COLUMNS)
     kept, replayed = _catch_up(p, history)
-    _write_tables(p, stored(kept.unionByName(replayed)), out)
+    write_history(p, stored(kept.unionByName(replayed)), out)

@@ -89,3 +89,11 @@ def hero_usage(spark: SparkSession, folder: str) -> DataFrame:
     p = MatchPipeline(spark, folder)
     n_games = p.valid_matches.agg(F.count(F.lit(1)).alias("games"))
     return reports.hero_usage(_rows_with_side_won(p), p.store.heroes, n_games)
+
+
+def side_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether one side has an advantage: Radiant and Dire per league and measure."""
+    p = MatchPipeline(spark, folder)
+    return reports.side_comparison(p.rated_rows, p.valid_matches, p.games).select(
+        "league_id", "row_no", "measure", "radiant", "dire"
+    )
