@@ -8,9 +8,9 @@ listed, with its reason, among the rejected lobbies.
 
 State, in a folder of the shared checkpoint area, bucketed by lobby:
 
-* ``rows`` - every arrived lobby and party row, one folder per micro-batch;
-* ``picks`` and ``rejected`` - the current picks and rejected lobbies; a
-  micro-batch rewrites only the buckets of the lobbies it touched.
+* ``rows`` - every arrived lobby and party row;
+* ``picks`` and ``rejected`` - what each micro-batch found for the lobbies it touched.
+  Those of a lobby's latest micro-batch hold.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from rankforge.functions.storage import materialize
 from rankforge.operators import balance
 from rankforge.plans.balance import Balancing
-from rankforge.streaming.state import BUCKET, bucket_of, read_state, rewrite_buckets, run_to_end
+from rankforge.streaming.state import BATCH, BUCKET, append_batch, bucket_of, kept_rows, run_to_end
 
 ROW_SCHEMA = T.StructType(
     [
@@ -104,30 +104,16 @@ class BalancingStream:
     def _path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
-    def _replace(
-        self, name: str, batch_id: int, touched: list[int], lobbies: DataFrame, new: DataFrame, schema: T.StructType
-    ) -> None:
-        """Write the touched buckets of one state table: the rows of their
-        other lobbies and the new rows."""
-        old = read_state(self.spark, self._path(name), schema, batch_id, touched)
-        rows = old.drop(BUCKET).join(lobbies, "lobby_id", "left_anti").unionByName(new.select(*schema.fieldNames()))
-        rewrite_buckets(_with_bucket(rows, self.buckets), self._path(name), batch_id, touched)
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Keep the batch's rows and rebalance the lobbies it touched."""
         fresh = materialize(_with_bucket(batch.select(*ROW_SCHEMA.fieldNames()), self.buckets))
-        fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self._path('rows')}/batch_id={batch_id}")
+        append_batch(fresh, self._path("rows"), batch_id)
         lobby_ids = materialize(fresh.select("lobby_id", BUCKET).distinct())
         touched = [r[0] for r in lobby_ids.select(BUCKET).distinct().collect()]
         if not touched:
             return
-        schema = T.StructType(
-            ROW_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType()), T.StructField("batch_id", T.LongType())]
-        )
-        rows = (
-            self.spark.read.schema(schema).parquet(self._path("rows"))
-            .where(F.col(BUCKET).isin(touched) & (F.col("batch_id") <= F.lit(batch_id)))
-            .join(lobby_ids.select("lobby_id"), "lobby_id", "left_semi")
+        rows = kept_rows(self.spark, self._path("rows"), ROW_SCHEMA, batch_id + 1, touched).join(
+            lobby_ids.select("lobby_id"), "lobby_id", "left_semi"
         )
         job = Balancing(
             self.spark, None,
@@ -139,17 +125,24 @@ class BalancingStream:
         resolved = job.resolved()
         fair = balance.fair_splits(job.picks(resolved))
         rejected = resolved.where(F.col("status") != "ok")
-        ids = lobby_ids.select("lobby_id")
-        self._replace("picks", batch_id, touched, ids, fair, PICKS_SCHEMA)
-        self._replace("rejected", batch_id, touched, ids, rejected, REJECTED_SCHEMA)
+        for name, found, schema in (("picks", fair, PICKS_SCHEMA), ("rejected", rejected, REJECTED_SCHEMA)):
+            found = _with_bucket(found.select(*schema.fieldNames()), self.buckets)
+            append_batch(found, self._path(name), batch_id)
+
+    def _current(self, name: str, schema: T.StructType) -> DataFrame:
+        """The rows that each lobby's latest micro-batch found."""
+        arrived = kept_rows(self.spark, self._path("rows"), ROW_SCHEMA)
+        latest = arrived.groupBy("lobby_id").agg(F.max(BATCH).alias(BATCH))
+        found = kept_rows(self.spark, self._path(name), schema)
+        return found.join(latest, ["lobby_id", BATCH], "left_semi").select(*schema.fieldNames())
 
     def picks(self) -> DataFrame:
         """The current picks of every lobby."""
-        return read_state(self.spark, self._path("picks"), PICKS_SCHEMA).drop(BUCKET)
+        return self._current("picks", PICKS_SCHEMA)
 
     def rejected(self) -> DataFrame:
         """The lobbies that cannot be balanced, with why."""
-        return read_state(self.spark, self._path("rejected"), REJECTED_SCHEMA).drop(BUCKET)
+        return self._current("rejected", REJECTED_SCHEMA)
 
     def run(self, rows_stream: DataFrame, checkpoint_location: str) -> DataFrame:
         """Consume every available micro-batch of the tagged rows, then
