@@ -25,11 +25,11 @@ PLAYER = ["league_id", "player_id"]
 
 # A league's skills are at most this far from the exact ones: the penalty s^2 / 2 gives
 # the sum a curvature of at least 1, so the error is never longer than the gradient.
-MAX_ERROR = 1e-6
+MAX_ERROR = 1e-5
 
 # Each linear system is solved until its residual is this part of the gradient; the
 # next Newton step makes up for the rest.
-SYSTEM_ACCURACY = 0.03
+SYSTEM_ACCURACY = 0.1
 
 
 def _sums_of_games(rows: DataFrame, state: DataFrame, **columns: str) -> DataFrame:

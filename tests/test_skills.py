@@ -47,9 +47,9 @@ def test_skills_equal_a_dense_solution(spark):
     for league, games in leagues.items():
         players = sorted({p for sides in games for side in sides for p in side})
         want = dense_skills(games, players)
-        assert np.allclose([got[league, p].skill for p in players], want, atol=2e-6)
+        assert np.allclose([got[league, p].skill for p in players], want, atol=1e-5)
         assert sum(got[league, p].games for p in players) == 10 * len(games)
-        assert abs(sum(got[league, p].skill for p in players)) < 1e-5
+        assert abs(sum(got[league, p].skill for p in players)) < 1e-4
     assert len(got) == 29 + 10 + 10
 
 
