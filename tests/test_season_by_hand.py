@@ -1,4 +1,4 @@
-"""Two games worked out by hand, run through the jobs from stored tables to
+"""Two invented games worked out by hand, run through the jobs from stored tables to
 written results, and the rating tables updated when games arrive late."""
 
 from datetime import datetime, timedelta
@@ -12,30 +12,30 @@ from rankforge.sources.tables import SCHEMAS
 # match, player, Radiant, pos, net worth, kills, deaths, assists; then the
 # expected carried and ruined shares, rating change and new rating.
 ROWS = """
-1 7 1 1 17657 8 5 3 0.236245 0.046876 -3.439008 496.560992
-1 13 1 2 12117 4 8 8 0.204809 0.126069 -9.248860 490.751140
-1 11 1 3 7127 0 10 9 0.146902 0.373532 -27.403581 472.596419
-1 12 1 4 8188 2 5 7 0.213745 0.111727 -8.196679 491.803321
-1 1 1 5 6924 3 12 5 0.198299 0.341796 -25.075320 474.924680
-1 3 0 1 25267 5 2 14 0.147985 0.067673 10.856685 510.856685
-1 10 0 2 18844 8 2 20 0.227669 0.058981 16.702593 516.702593
-1 4 0 3 23471 19 4 11 0.272522 0.079120 19.993121 519.993121
-1 14 0 4 13240 8 6 25 0.223880 0.256097 16.424635 516.424635
-1 2 0 5 9188 0 5 17 0.127944 0.538129 9.386413 509.386413
-17 7 1 1 26465 7 1 17 0.209262 0.020036 12.600199 509.161191
-17 6 1 2 27202 16 4 16 0.249900 0.065291 15.047169 515.047169
-17 5 1 3 20951 12 7 19 0.210548 0.176077 12.677684 512.677684
-17 10 1 4 14433 2 7 23 0.150392 0.357833 9.055489 525.758082
-17 9 1 5 12959 4 8 25 0.179898 0.380763 10.832131 510.832131
-17 3 0 1 24430 5 7 8 0.150406 0.102601 -6.177871 504.678814
-17 8 0 2 19076 10 7 9 0.248170 0.079635 -4.795027 495.204973
-17 4 0 3 17693 5 5 13 0.233270 0.065246 -3.928612 516.064509
-17 1 0 4 11514 4 11 14 0.206110 0.249638 -15.031364 459.893316
-17 2 0 5 7931 3 12 8 0.162043 0.502881 -30.279797 479.106616
+5 1 1 1 14200 6 7 5 0.195083 0.100391 -7.759255 492.240745
+5 2 1 2 11050 3 9 6 0.156227 0.207122 -16.008589 483.991411
+5 3 1 3 9800 5 6 4 0.211780 0.114853 -8.877072 491.122928
+5 4 1 4 7300 3 8 10 0.239927 0.181464 -14.025495 485.974505
+5 5 1 5 5600 1 11 9 0.196982 0.396170 -30.620213 469.379787
+5 6 0 1 21900 11 3 12 0.193803 0.105945 14.979136 514.979136
+5 7 0 2 19400 9 4 15 0.188049 0.164343 14.534437 514.534437
+5 9 0 3 16750 14 5 9 0.209005 0.214074 16.154107 516.154107
+5 8 0 4 10300 4 2 21 0.216012 0.134735 16.695684 516.695684
+5 10 0 5 8150 2 4 24 0.193132 0.380903 14.927260 514.927260
+9 1 1 1 23300 12 2 11 0.244118 0.036263 14.011593 506.252338
+9 11 1 2 20100 8 5 16 0.197748 0.129732 11.350116 511.350116
+9 12 1 3 15400 7 6 13 0.174778 0.229895 10.031722 510.031722
+9 8 1 4 11900 3 3 22 0.219019 0.118708 12.571006 529.266691
+9 13 1 5 9050 2 7 18 0.164337 0.485402 9.432399 509.432399
+9 6 0 1 17600 7 6 6 0.196860 0.085467 -4.905552 510.073583
+9 7 0 2 13900 5 8 9 0.194301 0.146190 -8.390872 506.143566
+9 14 0 3 12200 6 7 7 0.216913 0.130548 -7.493066 492.506934
+9 9 0 4 8400 4 10 8 0.193899 0.303014 -17.392067 498.762040
+9 2 0 5 6700 1 9 12 0.198028 0.334779 -19.215279 464.776131
 """
 SAMPLE = [[float(x) if "." in x else int(x) for x in line.split()] for line in ROWS.split("\n") if line]
-FIRST, SECOND = datetime(2023, 8, 8), datetime(2023, 11, 8, 23, 15)
-MATCHES = [(17, 1, 2579, 42, 27, True, SECOND, SECOND), (1, 1, 2097, 19, 40, False, FIRST, FIRST)]
+FIRST, SECOND = datetime(2023, 3, 14), datetime(2023, 10, 2, 20, 40)
+MATCHES = [(9, 1, 2640, 32, 23, True, SECOND, SECOND), (5, 1, 1980, 18, 40, False, FIRST, FIRST)]
 
 
 def save(spark, folder, matches, results, n_players):
@@ -53,7 +53,7 @@ def save(spark, folder, matches, results, n_players):
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     results = [
-        (p, nw, k, d, a, m, bool(rad), pos, 1 if p == 10 else None, 1)
+        (p, nw, k, d, a, m, bool(rad), pos, 1 if p == 8 else None, 1)
         for m, p, rad, pos, nw, k, d, a, *_ in SAMPLE
     ]
     # An exact repeat of a row counts once.
@@ -67,33 +67,33 @@ def test_history_has_the_shares_and_ratings_worked_out(spark, store):
         row = got[m, p]
         assert (row.carried, row.ruined, row.delta, row.rating_after) == pytest.approx(
             (carried, ruined, delta, after), abs=2e-6)
-    game = got[17, 10]
+    game = got[9, 8]
     assert (game.radiant_strength, game.dire_strength, game.th_skew, game.pr_skew, game.pool) == pytest.approx(
-        (3764.000226, 3779.745316, 0.995834, 2.522183, 60.212672), abs=1e-6)
+        (3755.351096, 3809.577581, 0.985766, 1.965004, 57.396836), abs=1e-6)
 
 
 def test_leaderboard_is_ranked_and_written_per_league(spark, store, tmp_path):
     players.write_leaderboard(spark, store, str(tmp_path / "board"))
     board = spark.read.parquet(str(tmp_path / "board")).where("league_id = 1").orderBy("N").collect()
-    assert [r.player_id for r in board] == [10, 4, 14, 6, 5, 9, 7, 3, 8, 12, 13, 2, 11, 1]
+    assert [r.player_id for r in board] == [8, 10, 11, 6, 12, 13, 1, 7, 9, 14, 3, 4, 5, 2]
     line = lambda r: (r.N, r.rating, r["name"], r.pos, r.gold, r.kda, r.wins)
-    assert line(board[0]) == (1, 525, "p10", 2, "16k", "5/4/21", "100%/2")
-    assert line(board[-1]) == (14, 459, "p1", 4, "9k", "3/11/9", "0%/2")
+    assert line(board[0]) == (1, 529, "p8", 4, "11k", "3/2/21", "100%/2")
+    assert line(board[-1]) == (14, 464, "p2", 2, "8k", "2/9/9", "0%/2")
 
 
 def test_only_two_players_have_a_streak(spark, store):
     runs = records.streak_runs(spark, store).collect()
     assert len(runs) == 18
-    assert {(r.player_id, r.is_winner, r.match_id) for r in runs if r.length == 2} == {(10, 1, 17), (1, 0, 17)}
+    assert {(r.player_id, r.is_winner, r.match_id) for r in runs if r.length == 2} == {(8, 1, 9), (2, 0, 9)}
 
 
 def test_record_boards_name_the_holders(spark, store, tmp_path):
     records.write_record_board(spark, store, str(tmp_path / "records"), 2023)
     rows = {r.pos: r for r in spark.read.parquet(str(tmp_path / "records")).where("year = 2023").collect()}
     assert sorted(rows) == [1, 2, 3, 4, 5]
-    assert rows[3].max_kill == "p4 | 19 | W | 2023-08-08"
-    assert rows[4].min_kill == "p10 | 2 | W | 2023-11-08"  # a tie goes to the later day
-    assert rows[4].max_winstreak == "p10 | 2 | W | 2023-11-08"
+    assert rows[3].max_kill == "p9 | 14 | W | 2023-03-14"
+    assert rows[4].min_kill == "p8 | 3 | W | 2023-10-02"  # a tie goes to the later day
+    assert rows[4].max_winstreak == "p8 | 2 | W | 2023-10-02"
     best = {r.record: r for r in records.best_board(spark, store, 2023).collect()}
     assert (best["max_kill"].row_no, best["max_kill"].pos_3) == (3, rows[3].max_kill)
     turned = {r.column: r for r in records.transpose_record_board(spark, store, 2023).collect()}
@@ -103,32 +103,32 @@ def test_record_boards_name_the_holders(spark, store, tmp_path):
 
 def test_match_report_truncates_each_number(spark, store):
     lines = reports.match_report(spark, store).collect()
-    assert [r.match_id for r in lines] == [17] * 10 + [1] * 10
+    assert [r.match_id for r in lines] == [9] * 10 + [5] * 10
     assert [r.r for r in lines[:10]] == ["L"] * 5 + ["W"] * 5
     shown = {(r.match_id, r.player_id): tuple(r)[4:] for r in lines}
-    assert shown[17, 10] == (
-        "RAD", "49%", "126%", 60, "W", "p10", 4, 14433, "2/7/23", "35%", "15%", "516 -> 525", "+9")
-    assert shown[1, 7] == ("RAD", "50%", "7%", 73, "L", "p7", 1, 17657, "8/5/3", "4%", "23%", "500 -> 496", "-3")
+    assert shown[9, 8] == (
+        "RAD", "49%", "98%", 57, "W", "p8", 4, 11900, "3/3/22", "11%", "21%", "516 -> 529", "+12")
+    assert shown[5, 1] == ("RAD", "50%", "5%", 77, "L", "p1", 1, 14200, "6/7/5", "10%", "19%", "500 -> 492", "-7")
 
 
 def test_player_tables(spark, store):
     rates = {r.player_id: (r.matches, r.wins, r.win_rate) for r in players.win_rates(spark, store).collect()}
-    assert rates[10] == (2, 2, 100) and rates[4] == (2, 1, 50) and rates[1] == (2, 0, 0)
+    assert rates[8] == (2, 2, 100) and rates[1] == (2, 1, 50) and rates[2] == (2, 0, 0)
     main = {r.player_id: (r.pos, r.played_times) for r in players.main_positions(spark, store).collect()}
-    assert main[10] == (2, 1) and main[7] == (1, 2)
+    assert main[2] == (2, 1) and main[8] == (4, 2)
     means = {r.player_id: tuple(r)[1:] for r in players.player_averages(spark, store).collect()}
-    assert means[10] == (5, 4, 21, 16)
-    profile = players.player_profiles(spark, store).where("player_id = 7").first()
-    assert (profile.games, profile.wins, profile.main_pos, profile.rating_shown) == (2, 1, 1, 509)
+    assert means[8] == (3, 2, 21, 11)
+    profile = players.player_profiles(spark, store).where("player_id = 1").first()
+    assert (profile.games, profile.wins, profile.main_pos, profile.rating_shown) == (2, 1, 1, 506)
 
 
 def test_line_ups_and_net_worth(spark, store):
-    seen = scoring.opponents(spark, store).where("match_id = 1 and player_id = 7").first()
-    assert [o.player_id for o in seen.opponents] == [2, 3, 4, 10, 14]
-    side = scoring.team_net_worth(spark, store).where("match_id = 1 and is_radiant").first()
-    assert (side.team_net_worth, side.n_rows) == (52013, 5)
-    share = scoring.net_worth_share(spark, store).where("match_id = 1 and player_id = 7").first()
-    assert share.nw_share == pytest.approx(17657 / 52013)
+    seen = scoring.opponents(spark, store).where("match_id = 5 and player_id = 1").first()
+    assert [o.player_id for o in seen.opponents] == [6, 7, 8, 9, 10]
+    side = scoring.team_net_worth(spark, store).where("match_id = 5 and is_radiant").first()
+    assert (side.team_net_worth, side.n_rows) == (47950, 5)
+    share = scoring.net_worth_share(spark, store).where("match_id = 5 and player_id = 1").first()
+    assert share.nw_share == pytest.approx(14200 / 47950)
     usage = {r["name"]: (r.picks, r.wins, r.pick_share) for r in reports.hero_usage(spark, store).collect()}
     assert usage == {"Ogre": (2, 2, 1.0), "Lich": (0, 0, 0.0)}
 
