@@ -14,7 +14,7 @@ from rankforge.sources.tables import MatchStore
 def enrich_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean result joined to its match and registered player."""
     s = MatchStore(spark, folder)
-    return scoring.enrich_results(clean_results(s.results), s.matches, s.players)
+    return scoring.enrich_results(clean_results(s.results), s.matches, s.players, line_ups=s.results)
 
 
 def flag_winners(spark: SparkSession, folder: str) -> DataFrame:
