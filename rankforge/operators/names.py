@@ -83,8 +83,10 @@ def suggest_players(typed: DataFrame, candidates: DataFrame) -> DataFrame:
     left = asked.join(known, same, "left_anti").select(*same, F.explode(F.array_distinct(probes)).alias("_key"))
     right = known.select("league_id", F.col("_folded").alias("_known"), "player_id", F.explode(keys).alias("_key"))
     distance = F.levenshtein("_folded", "_known", EDITS)
+    # The keys are many times larger than the names that they come from, by which
+    # Spark would judge whether to send them all to every executor.
     near = (
-        left.join(right, ["league_id", "_key"])
+        left.join(right.hint("merge"), ["league_id", "_key"])
         .select(*same, distance.alias("distance"), "player_id")
         .where("distance >= 0")
         .groupBy(*same)

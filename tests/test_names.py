@@ -50,3 +50,11 @@ def test_unknown_names_are_counted_exactly(spark):
     found = {tuple(r) for r in names.unknown_names(typed, players).collect()}
     assert found == {(1, "ann", 2), (2, "ann", 1), (1, "", 1)}
     assert names.unknown_names(typed.limit(0), players).count() == 0
+
+
+def test_keys_are_never_sent_to_every_executor(spark, capsys):
+    typed = spark.createDataFrame([(1, "Anna")], "league_id long, name string")
+    known = spark.createDataFrame([(1, 1, "Ann")], "league_id long, player_id long, name string")
+    names.suggest_players(typed, known).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "_key" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
