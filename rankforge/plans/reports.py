@@ -15,7 +15,7 @@ from rankforge.sources.tables import write_report
 def match_report(spark: SparkSession, folder: str) -> DataFrame:
     """The readable rating history of every rated player and game."""
     p = MatchPipeline(spark, folder)
-    return reports.match_report(p.history, p.stats)
+    return reports.match_report(p.replay, p.names)
 
 
 def write_match_report(spark: SparkSession, folder: str, out: str) -> None:
@@ -94,6 +94,6 @@ def hero_usage(spark: SparkSession, folder: str) -> DataFrame:
 def side_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Whether one side has an advantage: Radiant and Dire per league and measure."""
     p = MatchPipeline(spark, folder)
-    return reports.side_comparison(p.rated_rows, p.valid_matches, p.games).select(
+    return reports.side_comparison(p.played, p.valid_matches, p.games).select(
         "league_id", "row_no", "measure", "radiant", "dire"
     )

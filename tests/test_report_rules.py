@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankforge.functions.columns import shown
-from rankforge.operators import forecast, quality, rating, records, reports
+from rankforge.operators import forecast, quality, rating, records, reports, scoring
 from rankforge.plans import rating as rating_jobs
 from rankforge.plans.core import MatchPipeline
 
@@ -146,3 +146,20 @@ def test_catching_up_gives_the_whole_history(spark, small_store):
             first[r.league_id] = min(first.get(r.league_id, (row.finished_at, r.match_id)), (row.finished_at, r.match_id))
     later = {k for k, r in whole.items() if r.league_id in first and (r.finished_at, r.match_id) >= first[r.league_id]}
     assert {(r.match_id, r.player_id) for r in changed} == later and 0 < len(later) < len(whole)
+
+
+def test_stats_come_with_the_replay(store):
+    pipeline = MatchPipeline(None, None, store=store)
+    row = pipeline.played.where("match_id = 2 and player_id = 1").first()
+    assert (row.kill, row.assist, row.death, row.net_worth) == (1, 4, 3, 0)
+    fact = pipeline.facts.where("match_id = 2 and player_id = 1").first()
+    assert (fact.name, fact.kill, fact.networth, fact.winstreak, fact.losestreak) == ("P1", 1, 0, 2, None)
+
+
+def test_names_reach_the_rows_of_their_match(spark):
+    rows = spark.createDataFrame([(1, 1, 5), (1, 1, 6), (1, 2, 7), (2, 1, 8), (2, 3, 9)], "match_id long, player_id long, kill long")
+    players = spark.createDataFrame([(1, "A"), (2, None)], "user_id long, name string")
+    for line_ups in (None, rows.union(rows)):
+        found = scoring.with_names(rows, players, line_ups).collect()
+        assert {tuple(r) for r in found} == {(1, 1, 5, "A"), (1, 1, 6, "A"), (1, 2, 7, None), (2, 1, 8, "A")}
+        assert len(found) == 4
