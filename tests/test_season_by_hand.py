@@ -165,6 +165,16 @@ def test_updated_rating_tables_equal_a_full_run(spark, tmp_path):
     assert spark.read.parquet(f"{updated}/rating_history").where(F.col("match_id") == withdrawn).count() == 0
 
 
+def test_ratings_of_many_leagues_are_written_to_few_files(spark, tmp_path):
+    matches, results = made_up_games(range(1, 41))
+    alone = lambda rows, match_at, league_at: [(*r[:league_at], r[match_at], *r[league_at + 1:]) for r in rows]
+    folder = save(spark, tmp_path / "store", alone(matches, 0, 1), alone(results, 5, 9), 10)
+    rating.write_rating_tables(spark, folder, str(tmp_path / "out"))
+    written = tmp_path / "out" / "current_ratings"
+    assert spark.read.parquet(str(written)).select("league_id").distinct().count() == 40
+    assert len(list(written.rglob("*.parquet"))) <= 4
+
+
 def test_broken_games_are_set_aside_with_their_reasons(spark, tmp_path):
     matches, results = made_up_games(range(1, 9))
     change = lambda row, at, value: (*row[:at], value, *row[at + 1:])
