@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from rankforge.operators.skills import order_free_skills
 
@@ -28,7 +29,9 @@ def dense_skills(games, players):
     return s
 
 
-def test_skills_equal_a_dense_solution(spark):
+# Rows that one task may solve: all leagues, only the single game, none.
+@pytest.mark.parametrize("task_rows", [10_000, 10, 0])
+def test_skills_equal_a_dense_solution(spark, task_rows):
     rnd = random.Random(3)
     leagues = {
         1: [(g[:5], g[5:]) for g in (sorted(rnd.sample(range(2, 30), 9) + [1], key=lambda p: p + 25 * rnd.random())
@@ -42,7 +45,8 @@ def test_skills_equal_a_dense_solution(spark):
             match_id += 1
             rows += [(league, match_id, p, int(p in winners)) for p in [*winners, *losers]]
     rnd.shuffle(rows)
-    found = order_free_skills(spark.createDataFrame(rows, "league_id long, match_id long, player_id long, is_winner int"))
+    played = spark.createDataFrame(rows, "league_id long, match_id long, player_id long, is_winner int")
+    found = order_free_skills(played, task_rows=task_rows)
     got = {(r.league_id, r.player_id): r for r in found.collect()}
     for league, games in leagues.items():
         players = sorted({p for sides in games for side in sides for p in side})
