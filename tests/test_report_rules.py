@@ -163,3 +163,18 @@ def test_names_reach_the_rows_of_their_match(spark):
         found = scoring.with_names(rows, players, line_ups).collect()
         assert {tuple(r) for r in found} == {(1, 1, 5, "A"), (1, 1, 6, "A"), (1, 2, 7, None), (2, 1, 8, "A")}
         assert len(found) == 4
+
+
+def test_scored_games_are_the_valid_ones_with_the_shares_of_the_plain_steps(spark, small_store):
+    p = MatchPipeline(spark, small_store)
+    plain = p.scored.join(p.valid_ids, "match_id", "left_semi")
+    columns = ["match_id", "player_id", "league_id", "is_radiant", "is_winner", "carried", "ruined"]
+
+    def values(rows):
+        return {r[:2]: (*r[2:5], *[x and round(x, 9) for x in r[5:]]) for r in rows.select(*columns).collect()}
+
+    # Exact repeats of result rows change nothing.
+    store = SimpleNamespace(matches=p.store.matches, results=p.store.results.union(p.store.results), players=p.store.players)
+    found = MatchPipeline(spark, None, store=store).scored_valid
+    assert values(found) == values(plain)
+    assert found.count() == plain.count()

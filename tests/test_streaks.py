@@ -4,9 +4,11 @@ import datetime as dt
 import random
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from rankforge.operators import streaks
+from rankforge.plans.core import MatchPipeline
 
 START = dt.datetime(2023, 1, 1)
 
@@ -72,3 +74,22 @@ def test_form_covers_the_last_games(history, histories, n):
 def test_no_games(history):
     assert streaks.label_streaks(history.limit(0)).count() == 0
     assert streaks.player_form(history.limit(0)).count() == 0
+
+
+def test_runs_are_followed_across_batches(histories):
+    names = ["league_id", "player_id", "match_id", "finished_at", "is_winner"]
+    ordered = sorted((r[:5] for r in histories), key=lambda r: (r[0], r[3], r[2]))
+    batches = pa.Table.from_pylist([dict(zip(names, r)) for r in ordered]).to_batches(max_chunksize=7)
+    found = {r["match_id"]: r for b in streaks.follow_runs().run(iter(batches)) for r in b.to_pylist()}
+    assert len(found) == len(histories)
+    for games in timelines(histories):
+        for _, run in groupby(games, lambda r: r[4]):
+            run = list(run)
+            for i, game in enumerate(run, 1):
+                assert (found[game[2]]["streak_length"], found[game[2]]["ends_run"]) == (i, i == len(run))
+
+
+def test_facts_come_from_the_replay_without_a_shuffle_by_player_and_year(spark, small_store):
+    plan = MatchPipeline(spark, small_store).season(2024)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan
+    assert "year#" not in plan
