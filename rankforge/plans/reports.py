@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from rankforge.functions.columns import outcome_flag
 from rankforge.operators import matchups, reports, scoring
-from rankforge.plans.core import MatchPipeline
+from rankforge.plans.core import STAT_COLUMNS, MatchPipeline
 from rankforge.sources.tables import write_report
 
 
 def match_report(spark: SparkSession, folder: str) -> DataFrame:
     """The readable rating history of every rated player and game."""
-    p = MatchPipeline(spark, folder)
-    return reports.match_report(p.replay, p.names)
+    return reports.match_report(MatchPipeline(spark, folder).replay_with(keep=STAT_COLUMNS, names=True))
 
 
 def write_match_report(spark: SparkSession, folder: str, out: str) -> None:
