@@ -19,7 +19,7 @@ def rating_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Everything the replay needs per valid game and player that does not
     depend on ratings, line-ups included."""
     p = MatchPipeline(spark, folder)
-    rows = scoring.with_names(p.rated_rows, p.store.players)
+    rows = scoring.with_names(p.scored_valid, p.store.players, p.store.results)
     with_rosters = rows.transform(scoring.rosters).transform(scoring.opponents)
     return with_rosters.select(
         "league_id", "match_id", "finished_at", "player_id", "name", "is_radiant", "pos",
