@@ -35,15 +35,19 @@ FEATURE_COLUMNS = [
 def pregame_features(history: DataFrame) -> DataFrame:
     """One row per rated game: league, finish time and the pre-game features.
 
-    A player's first rated game in a league is a debut.
+    A player's first rated game in a league is a debut. A history that tells so already
+    (streaks.follow_debuts()) is not looked through for it.
     """
     rad = F.col("is_radiant")
     before = F.col("rating_before")
-    debuts = history.groupBy("league_id", "player_id").agg(
-        F.min(F.struct("finished_at", "match_id")).alias("first")
-    )
-    history = history.join(debuts, ["league_id", "player_id"])
-    debut = (F.col("match_id") == F.col("first.match_id")).cast("int")
+    if "is_debut" not in history.columns:
+        debuts = history.groupBy("league_id", "player_id").agg(
+            F.min(F.struct("finished_at", "match_id")).alias("first")
+        )
+        history = history.join(debuts, ["league_id", "player_id"]).withColumn(
+            "is_debut", F.col("match_id") == F.col("first.match_id")
+        )
+    debut = F.col("is_debut").cast("int")
 
     def side(agg, cond):
         return agg(F.when(cond, before))

@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.functions.storage import checkpoint_dir, materialize
-from rankforge.operators import forecast
+from rankforge.functions.storage import checkpoint_dir, materialize, stored
+from rankforge.operators import forecast, streaks
 from rankforge.plans.core import MatchPipeline
 
 # Games finished before this time train the model; later games are predicted.
@@ -22,7 +22,8 @@ def win_chance_model(
     model_path (by default a fresh folder in the shared checkpoint folder),
     load it back and predict every valid game finished at or after it."""
     p = MatchPipeline(spark, folder)
-    features = forecast.pregame_features(p.history)
+    # One row per game is kept; the ten times larger history is read once and not written.
+    features = stored(forecast.pregame_features(p.replay_with(streaks.follow_debuts())))
     split = F.lit(split_time).cast("timestamp_ntz")
     # Cut once: the search fits several models over the same training games.
     training = materialize(

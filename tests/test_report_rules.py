@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankforge.functions.columns import shown
-from rankforge.operators import forecast, quality, rating, records, reports, scoring
+from rankforge.operators import forecast, quality, rating, records, reports, scoring, streaks
 from rankforge.plans import rating as rating_jobs
 from rankforge.plans.core import MatchPipeline
 
@@ -85,6 +85,12 @@ def test_only_a_first_game_is_a_debut(store):
     assert debuts == {1: (5, 5), 2: (0, 0), 3: (0, 0)}
 
 
+def test_the_replay_tells_debuts(spark):
+    pipeline = MatchPipeline(None, None, store=make_store(spark, {m: (m, m % 2 == 0) for m in range(6)}))
+    features = forecast.pregame_features(pipeline.replay_with(streaks.follow_debuts()))
+    assert sorted(features.collect()) == sorted(forecast.pregame_features(pipeline.history).collect())
+
+
 def test_a_first_game_scored_by_tables_equals_the_replay(spark, store):
     """Strength, pool and deltas from a table of ratings give what the replay gives."""
     pipeline = MatchPipeline(None, None, store=store)
