@@ -28,13 +28,14 @@ def rating_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every league's valid games replayed in time order into ratings."""
-    return MatchPipeline(spark, folder).history
+    """Every league's valid games replayed in time order into ratings. They are worked
+    out where the result is read, not written first."""
+    return MatchPipeline(spark, folder).replay_with()
 
 
 def rating_history_published_formula(spark: SparkSession, folder: str) -> DataFrame:
     """The replay with the documented formula: exponent 0.3 and no cap."""
-    return MatchPipeline(spark, folder, PUBLISHED_PARAMS).history
+    return MatchPipeline(spark, folder, PUBLISHED_PARAMS).replay_with()
 
 
 def current_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rankforge.operators import rating
 from rankforge.operators.rating import DEFAULT_PARAMS, RatingParams
+from rankforge.plans import rating as rating_jobs
 
 INPUT_SCHEMA = (
     "league_id bigint, match_id bigint, finished_at timestamp_ntz, player_id bigint, "
@@ -138,3 +139,8 @@ def test_replay_in_slices_equals_one_replay(spark, rows):
     sliced = rating.replay_in_slices(inputs, starts).collect()
     assert len(sliced) == len(want)
     assert {(r.match_id, r.player_id): r.rating_after for r in sliced} == pytest.approx(want)
+
+
+@pytest.mark.parametrize("history", [rating_jobs.rating_history, rating_jobs.rating_history_published_formula])
+def test_a_history_is_not_written_before_it_is_read(spark, small_store, history):
+    assert "MapInArrow" in history(spark, small_store)._jdf.queryExecution().executedPlan().toString()
